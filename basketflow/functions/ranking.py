@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _cols(names: str | Sequence[str]) -> list[str]:
@@ -57,35 +56,21 @@ def global_positions(df: DataFrame, order: Sequence[str], weight: str | None = N
                      partitions: int | None = None) -> DataFrame:
     """Add ``_before``: the number of rows (or the sum of ``weight``) strictly before each row in ``order``.
 
-    ``order`` must be a total order (unique keys). The rows are range-partitioned
-    and sorted within partitions; each partition computes a running total and adds
-    the totals of the earlier partitions, so no single task sees all rows. The
-    range exchange is shared by both branches of the plan, which keeps partition
-    ids consistent.
+    ``order`` must be a total order (unique keys). Rows are range-partitioned on
+    ``order``; each range partition computes a running total in a window keyed
+    by its partition id, and adds the totals of all earlier partitions (a table
+    with one row per partition), so no single task sees all rows. The range
+    exchange is shared by both branches of the plan, which keeps partition ids
+    consistent.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType(), False)])
-
-    def running(batches):
-        total = 0
-        for pdf in batches:
-            amounts = pdf[weight].astype("int64") if weight else 1
-            if weight:
-                csum = amounts.cumsum()
-                pdf["_local"] = (csum - amounts + total).astype("int64")
-                total += int(amounts.sum())
-            else:
-                import numpy as np
-
-                pdf["_local"] = np.arange(total, total + len(pdf), dtype="int64")
-                total += len(pdf)
-            yield pdf
-
-    local = ranged.mapInPandas(running, schema)
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    amount = F.col(weight) if weight else F.lit(1)
+    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranked_local = ranged.withColumn("_local", F.coalesce(F.sum(amount).over(w), F.lit(0)).cast("long"))
     offsets = _offsets_by_partition(ranged, weight)
-    return (local.join(F.broadcast(offsets), "_pid", "left")
+    return (ranked_local.join(F.broadcast(offsets), "_pid", "left")
             .withColumn("_before", F.col("_local") + F.coalesce(F.col("_off"), F.lit(0)))
             .drop("_pid", "_local", "_off"))
 

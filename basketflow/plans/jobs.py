@@ -130,3 +130,215 @@ def label_encode_customers(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_ability(spark: SparkSession, folder: str) -> DataFrame:
     d = Dataset(spark, folder)
     return prepare.purchase_ability(d.history, d.customers)
+
+
+# ---------------------------------------------------------------- candidates
+
+from basketflow.operators import blend, candidates, features, metrics  # noqa: E402
+
+STANDARD_RULES = ("order_history", "order_history_decay", "item_pair", "popular")
+STANDARD_METHODS = ["OrderHistory_1", "OrderHistoryDecay_1", "ItemPairRetrieve_1", "TimeHistory_1"]
+
+
+def standard_rule_rows(d: Dataset) -> list[DataFrame]:
+    """The four default rules on the history: repurchase, decayed repurchase, co-purchase partner, weekly popular."""
+    h = d.history
+    return [rules.order_history(h), rules.order_history_decay(h), rules.item_pair(h),
+            rules.popular(_trailing_window(h, 7), d.targets)]
+
+
+def _decay_and_popular(d: Dataset) -> DataFrame:
+    return rules.order_history_decay(d.history).unionByName(rules.popular(_trailing_window(d.history, 7), d.targets))
+
+
+def quantile_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    return candidates.quantile_normalize(_decay_and_popular(Dataset(spark, folder)))
+
+
+def minmax_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    return candidates.minmax_normalize(_decay_and_popular(Dataset(spark, folder)))
+
+
+def exclude_items(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    normalised = candidates.quantile_normalize(_decay_and_popular(d))
+    return candidates.exclude_items(normalised, [rules.out_of_stock(d.history)])
+
+
+def positive_rate(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return candidates.positive_rate(candidates._union(standard_rule_rows(d)), d.label_pairs)
+
+
+def positive_rate_gate(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return candidates.positive_rate_gate(candidates._union(standard_rule_rows(d)), d.label_pairs, 0.01)
+
+
+def collect_rules(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return candidates.collect_rules(standard_rule_rows(d), d.label_pairs, [rules.out_of_stock(d.history)], 0.01)
+
+
+def candidate_lists(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    collected = candidates.collect_rules(standard_rule_rows(d), d.label_pairs, [rules.out_of_stock(d.history)], 0.01)
+    return candidates.candidate_lists(collected, d.targets, STANDARD_METHODS)
+
+
+def merge_best_score(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return candidates.merge_candidates([candidates.standardize_candidates(r) for r in standard_rule_rows(d)], "best_score")
+
+
+def merge_sum_scores(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return candidates.merge_candidates([candidates.standardize_candidates(r) for r in standard_rule_rows(d)], "sum_scores")
+
+
+def topk_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    merged = merge_best_score(spark, folder)
+    return candidates.topk_per_user(merged, 5).select("customer_id", "article_id", "source_method", "source_score", "source_rank")
+
+
+def generate_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    h = d.history
+    return candidates.generate_candidates([rules.order_history(h), rules.item_pair(h), rules.popular_decay(h, d.targets)])
+
+
+PIVOT_METHODS = ["OrderHistory_1", "ItemCF_1", "TimeHistory_1"]
+
+
+def pivot_rule_scores(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    h = d.history
+    rows = (rules.order_history(h).unionByName(rules.item_cf(h, _trailing_window(h, 7)))
+            .unionByName(rules.popular(_trailing_window(h, 7), d.targets)))
+    return candidates.pivot_rule_scores(rows, PIVOT_METHODS)
+
+
+def minmax_fusion(spark: SparkSession, folder: str) -> DataFrame:
+    wide = pivot_rule_scores(spark, folder)
+    return candidates.minmax_fusion(wide, [m.lower() for m in PIVOT_METHODS], 50)
+
+
+# ---------------------------------------------------------------- metrics
+
+def _labels_and_baseline(d: Dataset):
+    return prepare.label_lists(d.purchases, d.train_end, d.valid_end), metrics.recent_purchase_lists(d.history)
+
+
+def map_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    a, p = _labels_and_baseline(Dataset(spark, folder))
+    return metrics.map_at_k(a, p, 12)
+
+
+def recall_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    a, p = _labels_and_baseline(Dataset(spark, folder))
+    return metrics.recall_at_k(a, p, 12)
+
+
+def hit_rate_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    a, p = _labels_and_baseline(Dataset(spark, folder))
+    return metrics.hit_rate_at_k(a, p, 10)
+
+
+def _scored_week1(d: Dataset) -> DataFrame:
+    cand = rules.order_history(d.history)
+    labelled = features.attach_labels(cand, d.label_rows)
+    return labelled.join(cand.select("customer_id", "article_id", "score"), ["customer_id", "article_id"])
+
+
+def ndcg_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.ndcg_at_k(_scored_week1(Dataset(spark, folder)), ["customer_id"], 12)
+
+
+def auc(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.auc(_scored_week1(Dataset(spark, folder)))
+
+
+def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return features.attach_labels(rules.order_history(d.history), d.label_rows)
+
+
+# ---------------------------------------------------------------- features
+
+def week_sale(spark: SparkSession, folder: str) -> DataFrame:
+    return features.week_sale(Dataset(spark, folder).purchases)
+
+
+def period_sale(spark: SparkSession, folder: str) -> DataFrame:
+    return features.period_sale(Dataset(spark, folder).purchases, days=14)
+
+
+def full_sale(spark: SparkSession, folder: str) -> DataFrame:
+    return features.full_sale(Dataset(spark, folder).purchases)
+
+
+def repurchase_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return features.repurchase_ratio(Dataset(spark, folder).purchases)
+
+
+def popularity(spark: SparkSession, folder: str) -> DataFrame:
+    return features.popularity(Dataset(spark, folder).purchases)
+
+
+def item_age(spark: SparkSession, folder: str) -> DataFrame:
+    return features.item_age(Dataset(spark, folder).purchases)
+
+
+def sale_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return features.sale_ratios(d.purchases, d.articles)
+
+
+def sale_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return features.sale_velocity(d.purchases, d.articles)
+
+
+def category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return features.category_sales(d.purchases, d.articles)
+
+
+def item_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return features.item_snapshot(Dataset(spark, folder).purchases)
+
+
+def item_week_grid(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return features.item_week_grid(rules.order_history(d.history), d.purchases)
+
+
+def activity_features(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    pairs = features.attach_labels(rules.order_history(d.history), d.label_rows)
+    return features.activity_features(pairs, d.history)
+
+
+def spend_features(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    pairs = features.attach_labels(rules.order_history(d.history), d.label_rows)
+    return features.spend_features(pairs, d.history, features.item_snapshot(d.purchases), 1)
+
+
+def trailing_year_sales(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return features.trailing_year_sales(d.purchases, d.articles)
+
+
+def sanitize_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    r = features.week_over_week(features.week_sale(Dataset(spark, folder).purchases))
+    return features.sanitize_numeric(r, ["r"])
+
+
+def impute_below_min(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill values fitted on weeks 2..6 of the velocity table, applied to week 1."""
+    d = Dataset(spark, folder)
+    table = features.sale_velocity(d.purchases, d.articles)
+    fills = features.fit_fill_values(table.filter(F.col("week").between(2, 6)), features.VELOCITY_COLUMNS)
+    values = {r["column"]: r["fill"] for r in fills.collect()}
+    return features.apply_fill_values(table.filter(F.col("week") == 1), values)

@@ -186,3 +186,305 @@ SELECT c.customer_id,
          AS purchase_ability
 FROM customers c LEFT JOIN m USING (customer_id) CROSS JOIN e
 """
+
+
+def _horner_sql(coeffs, x: str) -> str:
+    acc = repr(coeffs[0])
+    for c in coeffs[1:]:
+        acc = f"({acc}) * {x} + {c!r}"
+    return acc
+
+
+def _inverse_normal_sql(p: str) -> str:
+    from basketflow.functions.stats import ACKLAM_A, ACKLAM_B, ACKLAM_C, ACKLAM_D, ACKLAM_LOW
+
+    qt = f"sqrt(-2.0 * ln({p}))"
+    qh = f"sqrt(-2.0 * ln(1.0 - {p}))"
+    r = f"(({p}) - 0.5) * (({p}) - 0.5)"
+    low = f"({_horner_sql(ACKLAM_C, qt)}) / (({_horner_sql(ACKLAM_D, qt)}) * {qt} + 1.0)"
+    mid = f"({_horner_sql(ACKLAM_A, r)}) * (({p}) - 0.5) / (({_horner_sql(ACKLAM_B, r)}) * {r} + 1.0)"
+    high = f"-(({_horner_sql(ACKLAM_C, qh)}) / (({_horner_sql(ACKLAM_D, qh)}) * {qh} + 1.0))"
+    return f"CASE WHEN {p} < {ACKLAM_LOW} THEN {low} WHEN {p} <= {1 - ACKLAM_LOW} THEN {mid} ELSE {high} END"
+
+
+# The four default rules on the history, in rule order.
+_STANDARD_RULES = """
+, r_oh AS (
+    SELECT customer_id, article_id, 'OrderHistory_1' AS method, CAST(0 - gap AS DOUBLE) AS score FROM (
+        SELECT *, date_diff('day', last_t, max(last_t) OVER (PARTITION BY customer_id)) AS gap
+        FROM (SELECT customer_id, article_id, max(t_dat) AS last_t FROM history GROUP BY 1, 2)) WHERE gap < 7
+), r_ohd AS (
+    SELECT customer_id, article_id, 'OrderHistoryDecay_1' AS method, score FROM (
+        SELECT h.customer_id, h.article_id, sum(d.value) AS score
+        FROM history h JOIN decay d USING (article_id, t_dat) GROUP BY 1, 2) WHERE score > 150
+), hp AS (SELECT DISTINCT customer_id, article_id FROM history
+), co AS (SELECT a.article_id AS i, b.article_id AS j, count(*) AS co
+          FROM hp a JOIN hp b USING (customer_id) WHERE a.article_id <> b.article_id GROUP BY 1, 2
+), partner AS (SELECT i, j, co FROM (SELECT *, row_number() OVER (PARTITION BY i ORDER BY co DESC, j) AS rn FROM co) WHERE rn = 1
+), r_ip AS (
+    SELECT hp.customer_id, partner.j AS article_id, 'ItemPairRetrieve_1' AS method, CAST(max(partner.co) AS DOUBLE) AS score
+    FROM hp JOIN partner ON hp.article_id = partner.i GROUP BY 1, 2
+), top_pop AS (
+    SELECT article_id, count(DISTINCT customer_id) AS score FROM history
+    WHERE t_dat > (SELECT max(t_dat) FROM history) - INTERVAL 7 DAY GROUP BY 1 ORDER BY score DESC, article_id LIMIT 12
+), r_pop AS (
+    SELECT t.customer_id, top_pop.article_id, 'TimeHistory_1' AS method, CAST(top_pop.score AS DOUBLE) AS score FROM targets t, top_pop
+), labels AS (
+    SELECT DISTINCT customer_id, article_id FROM p WHERE t_dat >= DATE '2020-09-16' AND t_dat < DATE '2020-09-23'
+)
+"""
+
+_DECAY_AND_POPULAR = _STANDARD_RULES + """
+, rows AS (SELECT * FROM r_ohd UNION ALL SELECT * FROM r_pop)
+"""
+
+QUANTILE_NORMALIZE = PURCHASES + _DECAY_AND_POPULAR + f"""
+, ranked AS (
+    SELECT *, (rank() OVER (PARTITION BY method ORDER BY score) + (count(*) OVER (PARTITION BY method, score) - 1) / 2.0) AS r,
+           count(*) OVER (PARTITION BY method) AS n FROM rows
+), q AS (
+    SELECT *, least(greatest(CASE WHEN n = 1 THEN 0.5 ELSE (r - 1) / (n - 1) END, 1e-7), 1 - 1e-7) AS qq FROM ranked
+)
+SELECT customer_id, article_id, method, {_inverse_normal_sql('qq')} AS score FROM q
+"""
+
+MINMAX_NORMALIZE = PURCHASES + _DECAY_AND_POPULAR + """
+SELECT customer_id, article_id, method,
+       CASE WHEN max(score) OVER (PARTITION BY method) > min(score) OVER (PARTITION BY method)
+            THEN (score - min(score) OVER (PARTITION BY method)) / (max(score) OVER (PARTITION BY method) - min(score) OVER (PARTITION BY method))
+            ELSE 0.0 END AS score
+FROM rows
+"""
+
+_OUT_OF_STOCK = """
+, oos AS (
+    SELECT article_id FROM (
+        SELECT article_id,
+               count(*) FILTER (WHERE strftime(t_dat, '%Y-%m') = '2020-08') AS aug_rows,
+               count(*) FILTER (WHERE strftime(t_dat, '%Y-%m') = '2020-09') AS sep_rows
+        FROM history WHERE t_dat >= DATE '2020-08-01' GROUP BY 1)
+    WHERE sep_rows = 0 OR (aug_rows > 0 AND (sep_rows - aug_rows) * 1.0 / aug_rows < -0.8)
+)
+"""
+
+EXCLUDE_ITEMS = QUANTILE_NORMALIZE.replace(
+    "SELECT customer_id, article_id, method, CASE", _OUT_OF_STOCK + "SELECT customer_id, article_id, method, CASE", 1
+).rstrip() + "\nWHERE article_id NOT IN (SELECT article_id FROM oos)\n"
+
+POSITIVE_RATE = PURCHASES + _STANDARD_RULES + """
+, rows AS (SELECT * FROM r_oh UNION ALL SELECT * FROM r_ohd UNION ALL SELECT * FROM r_ip UNION ALL SELECT * FROM r_pop)
+, m AS (SELECT r.*, l.article_id IS NOT NULL AS pos, r.customer_id IN (SELECT customer_id FROM labels) AS lc
+        FROM rows r LEFT JOIN labels l USING (customer_id, article_id))
+SELECT method, count(*) FILTER (WHERE lc) AS n_rows, count(*) FILTER (WHERE lc AND pos) AS n_positive,
+       CASE WHEN count(*) FILTER (WHERE lc) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE lc AND pos)) * 1.0 / count(*) FILTER (WHERE lc) END AS positive_rate
+FROM m GROUP BY method
+"""
+
+_UNION_FOUR = """
+, u AS (SELECT *, 0 AS idx FROM r_oh UNION ALL SELECT *, 1 FROM r_ohd UNION ALL SELECT *, 2 FROM r_ip UNION ALL SELECT *, 3 FROM r_pop)
+, ml AS (SELECT customer_id, article_id, list(method ORDER BY idx) AS source_methods
+         FROM (SELECT customer_id, article_id, method, min(idx) AS idx FROM u GROUP BY 1, 2, 3) GROUP BY 1, 2)
+"""
+
+MERGE_BEST_SCORE = PURCHASES + _STANDARD_RULES + _UNION_FOUR + """
+SELECT customer_id, article_id, arg_max(method, (score, -idx)) AS source_method, max(score) AS source_score,
+       any_value(ml.source_methods) AS source_methods
+FROM u JOIN ml USING (customer_id, article_id) GROUP BY 1, 2
+"""
+
+MERGE_SUM_SCORES = PURCHASES + _STANDARD_RULES + _UNION_FOUR + """
+SELECT customer_id, article_id, 'ensemble' AS source_method, sum(score) AS source_score,
+       any_value(ml.source_methods) AS source_methods
+FROM u JOIN ml USING (customer_id, article_id) GROUP BY 1, 2
+"""
+
+TOPK_PER_USER = MERGE_BEST_SCORE.replace("SELECT customer_id, article_id, arg_max", ", m AS (SELECT customer_id, article_id, arg_max", 1) + """)
+SELECT customer_id, article_id, source_method, source_score, CAST(rn AS INTEGER) AS source_rank FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY source_score DESC, article_id) AS rn FROM m) WHERE rn <= 5
+"""
+
+MAP_AT_K = PURCHASES + """
+, actual AS (SELECT customer_id, list(article_id ORDER BY t_dat, _row) AS a
+             FROM p WHERE t_dat >= DATE '2020-09-16' AND t_dat < DATE '2020-09-23' GROUP BY 1)
+, last AS (SELECT customer_id, article_id, max(t_dat) AS lt FROM history GROUP BY 1, 2)
+, pred AS (SELECT customer_id, article_id, row_number() OVER (PARTITION BY customer_id ORDER BY lt DESC, article_id) AS pos FROM last)
+, hits AS (SELECT a.customer_id, pr.pos, list_contains(a.a, pr.article_id) AS hit
+           FROM actual a JOIN pred pr USING (customer_id) WHERE pr.pos <= 12)
+, prec AS (SELECT customer_id, pos, hit, sum(CASE WHEN hit THEN 1 ELSE 0 END) OVER (PARTITION BY customer_id ORDER BY pos) AS cum FROM hits)
+, ap AS (SELECT a.customer_id, coalesce(sum(CASE WHEN hit THEN cum * 1.0 / pos END), 0) / least(len(a.a), 12) AS ap
+         FROM actual a LEFT JOIN prec USING (customer_id) GROUP BY a.customer_id, a.a)
+SELECT avg(ap) AS map, count(*) AS n_users FROM ap
+"""
+
+RECALL_AT_K = PURCHASES + """
+, actual AS (SELECT customer_id, article_id FROM p WHERE t_dat >= DATE '2020-09-16' AND t_dat < DATE '2020-09-23')
+, last AS (SELECT customer_id, article_id, max(t_dat) AS lt FROM history GROUP BY 1, 2)
+, pred AS (SELECT customer_id, article_id FROM (
+             SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY lt DESC, article_id) AS pos FROM last) WHERE pos <= 12)
+, per AS (SELECT a.customer_id, avg(CASE WHEN pr.article_id IS NOT NULL THEN 1.0 ELSE 0.0 END) AS r
+          FROM actual a LEFT JOIN pred pr USING (customer_id, article_id) GROUP BY 1)
+SELECT avg(r) AS recall, count(*) AS n_users FROM per
+"""
+
+HIT_RATE_AT_K = PURCHASES + """
+, actual AS (SELECT DISTINCT customer_id, article_id FROM p WHERE t_dat >= DATE '2020-09-16' AND t_dat < DATE '2020-09-23')
+, last AS (SELECT customer_id, article_id, max(t_dat) AS lt FROM history GROUP BY 1, 2)
+, pred AS (SELECT customer_id, article_id FROM (
+             SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY lt DESC, article_id) AS pos FROM last) WHERE pos <= 10)
+, per AS (SELECT a.customer_id, max(CASE WHEN pr.article_id IS NOT NULL THEN 1.0 ELSE 0.0 END) AS h
+          FROM actual a LEFT JOIN pred pr USING (customer_id, article_id) GROUP BY 1)
+SELECT avg(h) AS hit_rate, count(*) AS n_users FROM per
+"""
+
+ATTACH_LABELS = PURCHASES + _STANDARD_RULES + """
+, wk AS (SELECT * FROM p WHERE t_dat >= DATE '2020-09-16' AND t_dat < DATE '2020-09-23')
+SELECT c.customer_id, c.article_id,
+       CAST(CASE WHEN (c.customer_id, c.article_id) IN (SELECT (customer_id, article_id) FROM wk) THEN 1 ELSE 0 END AS INTEGER) AS label
+FROM (SELECT DISTINCT customer_id, article_id FROM r_oh) c
+WHERE c.customer_id IN (SELECT customer_id FROM wk)
+"""
+
+_SCORED_WEEK1 = _STANDARD_RULES + """
+, wk AS (SELECT DISTINCT customer_id, article_id FROM p WHERE t_dat >= DATE '2020-09-16' AND t_dat < DATE '2020-09-23')
+, scored AS (
+    SELECT c.customer_id, c.article_id, c.score, CASE WHEN w.article_id IS NOT NULL THEN 1 ELSE 0 END AS label
+    FROM r_oh c LEFT JOIN wk w USING (customer_id, article_id)
+    WHERE c.customer_id IN (SELECT customer_id FROM wk))
+"""
+
+NDCG_AT_K = PURCHASES + _SCORED_WEEK1 + """
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, article_id) AS pos FROM scored)
+, g AS (SELECT customer_id, sum(CASE WHEN pos <= 12 THEN label / log2(pos + 1) ELSE 0 END) AS dcg, sum(label) AS npos
+        FROM ranked GROUP BY 1)
+, ideal AS (SELECT g.customer_id, sum(1.0 / log2(i + 1)) AS idcg FROM g, range(1, 13) t(i) WHERE i <= g.npos GROUP BY 1)
+SELECT avg(CASE WHEN g.npos > 0 THEN g.dcg / ideal.idcg ELSE 1.0 END) AS ndcg, count(*) AS n_groups
+FROM g LEFT JOIN ideal USING (customer_id)
+"""
+
+AUC = PURCHASES + _SCORED_WEEK1 + """
+, r AS (SELECT label, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2.0 AS ar FROM scored)
+, s AS (SELECT sum(CASE WHEN label = 1 THEN ar ELSE 0 END) AS rs, count(*) FILTER (WHERE label = 1) AS n_pos,
+               count(*) FILTER (WHERE label = 0) AS n_neg FROM r)
+SELECT CASE WHEN n_pos > 0 AND n_neg > 0 THEN (rs - n_pos * (n_pos + 1) / 2.0) / (n_pos * n_neg) END AS auc, n_pos, n_neg FROM s
+"""
+
+
+# Feature grid: articles with a purchase in weeks 1..9, times weeks 1..6, with end(w).
+_GRID = """
+, weeks AS (SELECT CAST(range AS INTEGER) AS week, CAST(DATE '2020-09-29' - INTERVAL (7 * range - 1) DAY AS DATE) AS w_end
+            FROM range(1, 7))
+, grid AS (SELECT a.article_id, w.week, w.w_end FROM (SELECT DISTINCT article_id FROM p WHERE week BETWEEN 1 AND 9) a, weeks w)
+"""
+
+WEEK_SALE = PURCHASES + _GRID + """
+, wk AS (SELECT article_id, week, count(*) AS n FROM p GROUP BY 1, 2)
+, c8 AS (SELECT article_id, wk, count(*) AS u FROM (SELECT customer_id, article_id, max(week) AS wk FROM p WHERE week <= 8 GROUP BY 1, 2) GROUP BY 1, 2)
+, c9 AS (SELECT article_id, wk, count(*) AS u FROM (SELECT customer_id, article_id, max(week) AS wk FROM p WHERE week <= 9 GROUP BY 1, 2) GROUP BY 1, 2)
+SELECT g.article_id, g.week, coalesce(a.n, 0) AS sale, coalesce(b.n, 0) AS lw_sale,
+       coalesce(c8.u, 0) AS sale_uni, coalesce(c9.u, 0) AS lw_sale_uni
+FROM grid g
+LEFT JOIN wk a ON a.article_id = g.article_id AND a.week = g.week
+LEFT JOIN wk b ON b.article_id = g.article_id AND b.week = g.week + 1
+LEFT JOIN c8 ON c8.article_id = g.article_id AND c8.wk = g.week
+LEFT JOIN c9 ON c9.article_id = g.article_id AND c9.wk = g.week + 1
+"""
+
+PERIOD_SALE = PURCHASES + _GRID + """
+, win AS (SELECT p.article_id, w.week, count(*) AS sale FROM p JOIN weeks w
+          ON p.t_dat >= w.w_end - INTERVAL 15 DAY AND p.t_dat < w.w_end GROUP BY 1, 2)
+, tot AS (SELECT week, sum(sale) AS total FROM win GROUP BY 1)
+, rk AS (SELECT *, CAST(floor(rank() OVER (PARTITION BY week ORDER BY sale DESC)
+                    + (count(*) OVER (PARTITION BY week, sale) - 1) / 2.0) AS INTEGER) AS rank FROM win)
+SELECT g.article_id, g.week, coalesce(rk.sale, 0) AS sale, rk.rank, coalesce(rk.sale, 0) * 1.0 / tot.total AS share
+FROM grid g LEFT JOIN rk USING (article_id, week) LEFT JOIN tot USING (week)
+"""
+
+FULL_SALE = PURCHASES + _GRID + """
+SELECT g.article_id, g.week, count(p.article_id) AS full_sale, count(DISTINCT CASE WHEN p.article_id IS NOT NULL THEN (p.customer_id, p.week) END) AS full_sale_uni
+FROM grid g LEFT JOIN p ON p.article_id = g.article_id AND p.week >= g.week GROUP BY 1, 2
+"""
+
+REPURCHASE_RATIO = PURCHASES + _GRID + """
+, per AS (SELECT g.article_id, g.week, p.customer_id, count(*) AS n
+          FROM grid g JOIN p ON p.article_id = g.article_id AND p.week >= g.week GROUP BY 1, 2, 3)
+, agg AS (SELECT article_id, week, count(*) AS buyers, count(*) FILTER (WHERE n > 1) AS rep FROM per GROUP BY 1, 2)
+SELECT g.article_id, g.week, CASE WHEN coalesce(agg.buyers, 0) > 0 THEN agg.rep / (agg.buyers + 1e-6) ELSE 0.0 END AS ratio
+FROM grid g LEFT JOIN agg USING (article_id, week)
+"""
+
+POPULARITY = PURCHASES + _GRID + """
+, tw AS (SELECT w.week, max(p.t_dat) AS T FROM weeks w JOIN p ON p.week >= w.week GROUP BY 1)
+, pop AS (SELECT p.article_id, tw.week, sum(1.0 / (date_diff('day', p.t_dat, tw.T) + 1)) AS popularity
+          FROM p JOIN tw ON p.week >= tw.week GROUP BY 1, 2)
+SELECT g.article_id, g.week, coalesce(pop.popularity, 0.0) AS popularity FROM grid g LEFT JOIN pop USING (article_id, week)
+"""
+
+ITEM_AGE = PURCHASES + _GRID + """
+, f AS (SELECT article_id, min(t_dat) AS first_t FROM p GROUP BY 1)
+SELECT g.article_id, g.week,
+       CAST(CASE WHEN f.first_t < g.w_end THEN date_diff('day', f.first_t, g.w_end) END AS INTEGER) AS first_dat
+FROM grid g LEFT JOIN f USING (article_id)
+"""
+
+ITEM_SNAPSHOT = PURCHASES + """
+, lw AS (SELECT * FROM p WHERE week BETWEEN 2 AND 6)
+, lp AS (SELECT article_id, week, arg_max(price, (t_dat, customer_id, _row)) AS last_price FROM lw WHERE price IS NOT NULL GROUP BY 1, 2)
+, lc AS (SELECT article_id, week, arg_max(sales_channel_id, (t_dat, customer_id, _row)) AS last_channel
+         FROM lw WHERE sales_channel_id IS NOT NULL GROUP BY 1, 2)
+, s AS (SELECT article_id, week, count(*) AS sale FROM lw GROUP BY 1, 2)
+, fs AS (SELECT s.article_id, s.week, count(*) AS full_sale FROM s JOIN p ON p.article_id = s.article_id AND p.week >= s.week GROUP BY 1, 2)
+SELECT s.article_id, CAST(s.week - 1 AS INTEGER) AS week, lp.last_price, CAST(lc.last_channel AS INTEGER) AS last_channel,
+       s.sale, fs.full_sale
+FROM s LEFT JOIN lp USING (article_id, week) LEFT JOIN lc USING (article_id, week) LEFT JOIN fs USING (article_id, week)
+"""
+
+ITEM_WEEK_GRID = PURCHASES + _STANDARD_RULES + """
+, g AS (SELECT a.article_id, CAST(w.range AS INTEGER) AS week FROM (SELECT DISTINCT article_id FROM r_oh) a, range(1, 8) w)
+, wk AS (SELECT article_id, week, count(*) AS n FROM p GROUP BY 1, 2)
+SELECT g.article_id, g.week, coalesce(wk.n, 0) AS n_rows, CAST(CASE WHEN coalesce(wk.n, 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS valid
+FROM g LEFT JOIN wk USING (article_id, week)
+"""
+
+_WEEK1_PAIRS = _STANDARD_RULES + """
+, wk1 AS (SELECT * FROM p WHERE t_dat >= DATE '2020-09-16' AND t_dat < DATE '2020-09-23')
+, pairs AS (SELECT DISTINCT customer_id, article_id FROM r_oh WHERE customer_id IN (SELECT customer_id FROM wk1))
+"""
+
+ACTIVITY_FEATURES = PURCHASES + _WEEK1_PAIRS + """
+, a AS (SELECT article_id, avg(week) AS i_mean_week FROM history GROUP BY 1)
+, c AS (SELECT customer_id, max(week) AS f, min(week) AS l, avg(week) AS m FROM history GROUP BY 1)
+SELECT pairs.customer_id, pairs.article_id, a.i_mean_week, CAST(c.f AS INTEGER) AS u_first_week, CAST(c.l AS INTEGER) AS u_last_week,
+       c.m AS u_mean_week, CAST(c.f - c.l AS INTEGER) AS u_week_gap
+FROM pairs LEFT JOIN a USING (article_id) LEFT JOIN c USING (customer_id)
+"""
+
+SPEND_FEATURES = PURCHASES + _WEEK1_PAIRS + """
+, c AS (SELECT customer_id, count(*) AS n, max(week) - min(week) AS gap, median(price) AS med FROM history GROUP BY 1)
+, lp AS (SELECT article_id, arg_max(price, (t_dat, customer_id, _row)) AS last_price FROM p WHERE week = 2 AND price IS NOT NULL GROUP BY 1)
+SELECT pairs.customer_id, pairs.article_id, CASE WHEN c.gap <> 0 THEN c.n * 1.0 / c.gap END AS u_rate,
+       c.med AS u_median_price, c.med - lp.last_price AS price_gap
+FROM pairs LEFT JOIN c USING (customer_id) LEFT JOIN lp USING (article_id)
+"""
+
+TRAILING_YEAR_SALES = PURCHASES + """
+, lw AS (SELECT CAST(range AS INTEGER) AS w FROM range(0, 6))
+, arts AS (SELECT CASE WHEN length(trim(article_id)) < 10 THEN lpad(trim(article_id), 10, '0') ELSE trim(article_id) END AS article_id,
+                  product_code FROM articles)
+, i AS (SELECT p.article_id, lw.w, count(*) AS i_year, count(*) FILTER (WHERE p.week = lw.w + 1) AS lw_n
+        FROM p JOIN lw ON p.week BETWEEN lw.w + 1 AND lw.w + 52 GROUP BY 1, 2)
+, pr AS (SELECT a.product_code, lw.w, count(*) AS p_year FROM p JOIN arts a USING (article_id)
+         JOIN lw ON p.week BETWEEN lw.w + 1 AND lw.w + 52 GROUP BY 1, 2)
+SELECT i.article_id, i.w AS week, i.i_year, pr.p_year, i.lw_n * 1.0 / i.i_year AS lw_share
+FROM i LEFT JOIN arts a USING (article_id) LEFT JOIN pr ON pr.product_code = a.product_code AND pr.w = i.w
+"""
+
+SANITIZE_NUMERIC = WEEK_SALE.replace("SELECT g.article_id, g.week, coalesce(a.n, 0) AS sale",
+                                     ", ws AS (SELECT g.article_id, g.week, coalesce(a.n, 0) AS sale", 1).rstrip() + """
+)
+SELECT article_id, week,
+       CASE WHEN lw_sale <> 0 THEN (sale - lw_sale) * 1.0 / lw_sale
+            WHEN sale = lw_sale THEN 0.0
+            WHEN sale > lw_sale THEN 1.7976931348623157e308 ELSE -1.7976931348623157e308 END AS r
+FROM ws
+"""
