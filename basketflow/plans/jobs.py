@@ -342,3 +342,63 @@ def impute_below_min(spark: SparkSession, folder: str) -> DataFrame:
     fills = features.fit_fill_values(table.filter(F.col("week").between(2, 6)), features.VELOCITY_COLUMNS)
     values = {r["column"]: r["fill"] for r in fills.collect()}
     return features.apply_fill_values(table.filter(F.col("week") == 1), values)
+
+
+# ---------------------------------------------------------------- lists
+
+def _decay_and_popular_decay(d: Dataset) -> DataFrame:
+    return rules.order_history_decay(d.history).unionByName(rules.popular_decay(d.history, d.targets))
+
+
+def ranked_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return blend.ranked_lists(_decay_and_popular_decay(Dataset(spark, folder)))
+
+
+def prediction_strings(spark: SparkSession, folder: str) -> DataFrame:
+    return blend.prediction_strings(_decay_and_popular_decay(Dataset(spark, folder)), 12)
+
+
+# ---------------------------------------------------------------- stores and ingest
+
+from basketflow.sources import ingest as _ingest, store  # noqa: E402
+from basketflow.streaming import ingest as _stream  # noqa: E402
+
+
+def id_map_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the maps, then load them again: the second load reuses the stored table."""
+    d = Dataset(spark, folder)
+    ws = store.new_workspace(spark, "id-maps")
+    store.load_or_build_id_maps(spark, d.customers, d.tables.articles, ws)
+    return store.load_or_build_id_maps(spark, d.customers, d.tables.articles, ws)
+
+
+def embedding_table(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    path = f"{store.new_workspace(spark, 'embeddings')}/vectors"
+    store.load_or_build_embeddings(spark, d.tables.article_vectors, d.tables.customer_vectors, path)
+    return store.load_or_build_embeddings(spark, d.tables.article_vectors, d.tables.customer_vectors, path)
+
+
+def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest twice into one folder; the second run replaces the first, so the rows are not doubled."""
+    d = Dataset(spark, folder)
+    out = store.new_workspace(spark, "ingest")
+    src = f"{folder.rstrip('/')}/transactions_train.parquet"
+    _ingest.ingest_transactions(spark, src, d.customers, d.tables.articles, out)
+    clean, _ = _ingest.ingest_transactions(spark, src, d.customers, d.tables.articles, out)
+    return _ingest.read_ingested(spark, clean)
+
+
+def transactions_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    ws = store.new_workspace(spark, "stream")
+    src = f"{folder.rstrip('/')}/transactions_train*.parquet"
+    return _stream.run_to_end(spark, src, d.customers, d.tables.articles, f"{ws}/out", f"{ws}/checkpoint")
+
+
+def preprocess_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    from basketflow.plans.preprocess import preprocess
+
+    d = Dataset(spark, folder)
+    tables = preprocess(spark, d.tables.transactions, d.customers, d.tables.articles, store.new_workspace(spark, "datasets"), "retail")
+    return tables["inter"]

@@ -488,3 +488,133 @@ SELECT article_id, week,
             WHEN sale > lw_sale THEN 1.7976931348623157e308 ELSE -1.7976931348623157e308 END AS r
 FROM ws
 """
+
+
+_DECAY_AND_POPULAR_DECAY = """
+, r_ohd AS (
+    SELECT customer_id, article_id, score FROM (
+        SELECT h.customer_id, h.article_id, sum(d.value) AS score
+        FROM history h JOIN decay d USING (article_id, t_dat) GROUP BY 1, 2) WHERE score > 150
+), top_pd AS (SELECT article_id, sum(value * n) AS score FROM decay GROUP BY 1 ORDER BY score DESC, article_id LIMIT 12
+), best AS (
+    SELECT customer_id, article_id, max(score) AS score FROM (
+        SELECT * FROM r_ohd UNION ALL SELECT t.customer_id, top_pd.article_id, top_pd.score FROM targets t, top_pd) GROUP BY 1, 2
+)
+"""
+
+RANKED_LISTS = PURCHASES + _DECAY_AND_POPULAR_DECAY + """
+SELECT customer_id, list(article_id ORDER BY score DESC, article_id) AS articles FROM best GROUP BY 1
+"""
+
+PREDICTION_STRINGS = PURCHASES + _DECAY_AND_POPULAR_DECAY + """
+SELECT customer_id, array_to_string(list(article_id ORDER BY score DESC, article_id), ' ') AS prediction FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, article_id) AS rn FROM best) WHERE rn <= 12
+GROUP BY 1
+"""
+
+
+_ARTICLES = """
+, arts AS (SELECT * REPLACE (CASE WHEN length(trim(article_id)) < 10 THEN lpad(trim(article_id), 10, '0')
+                                   ELSE trim(article_id) END AS article_id) FROM articles)
+, item_gender AS (
+    SELECT article_id, CAST(CASE
+        WHEN index_group_name = 'Ladieswear' THEN 2
+        WHEN index_group_name = 'Menswear' THEN 1
+        WHEN lower(department_name) LIKE '%girl%' OR lower(department_name) LIKE '%ladies%' OR product_type_name IN (
+            'Bra', 'Underwear Tights', 'Leggings/Tights', 'Hair clip', 'Hair string', 'Hair/alice band', 'Bikini top',
+            'Skirt', 'Dress', 'Earring', 'Alice band', 'Straw hat', 'Necklace', 'Ballerinas', 'Blouse', 'Beanie',
+            'Giftbox', 'Pumps', 'Bootie', 'Heeled sandals', 'Nipple covers', 'Hair ties', 'Underwear corset',
+            'Bra extender', 'Underdress', 'Underwear set', 'Sarong', 'Leg warmers', 'Hairband', 'Tote bag', 'Earrings',
+            'Flat shoes', 'Heels', 'Cap', 'Shoulder bag', 'Headband', 'Baby Bib', 'Cross-body bag', 'Bumbag') THEN 2
+        WHEN lower(department_name) LIKE '%boy%' OR lower(department_name) LIKE '%men%' THEN 1
+        ELSE 0 END AS INTEGER) AS article_gender
+    FROM articles
+)
+"""
+
+ITEM_GENDER = PURCHASES + _ARTICLES + """
+SELECT article_id, article_gender FROM item_gender
+"""
+
+ITEM_SEASON = PURCHASES + """
+SELECT article_id, CAST(CASE
+    WHEN product_type_name IN ('Sunglasses', 'Hat/brim', 'Sandals', 'Flat shoe', 'Heeled sandals', 'Polo shirt', 'Dress',
+        'T-shirt', 'Skirt', 'Vest top', 'Swimwear top', 'Swimsuit', 'Swimwear bottom', 'Bikini top', 'Shorts') THEN 1
+    WHEN product_type_name IN ('Beanie', 'Felt hat', 'Outdoor overall', 'Long John', 'Pyjama bottom', 'Hat/beanie',
+        'Leggings/Tights', 'Hoodie', 'Underwear Tights', 'Pyjama set', 'Boots', 'Cardigan', 'Sweater', 'Jacket', 'Scarf',
+        'Coat', 'Gloves', 'Outdoor Waistcoat') THEN 2
+    ELSE 0 END AS INTEGER) AS season_type
+FROM articles
+"""
+
+USER_GENDER = PURCHASES + _ARTICLES + """
+, g AS (SELECT CASE WHEN length(trim(article_id)) < 10 THEN lpad(trim(article_id), 10, '0') ELSE trim(article_id) END AS article_id,
+               article_gender FROM item_gender)
+, c AS (SELECT p.customer_id, count(*) AS total, count(*) FILTER (WHERE g.article_gender = 2) AS f,
+               count(*) FILTER (WHERE g.article_gender = 1) AS m
+        FROM p LEFT JOIN g USING (article_id) GROUP BY 1)
+SELECT cu.customer_id, CAST(CASE WHEN c.f * 1.0 / c.total >= 0.8 THEN 2 WHEN c.m * 1.0 / c.total >= 0.8 THEN 1 ELSE 0 END AS INTEGER)
+       AS user_gender
+FROM customers cu LEFT JOIN c USING (customer_id)
+"""
+
+
+def _code_sql(table: str, key: str, cols, text) -> str:
+    parts = [f"SELECT {key}"]
+    joins = []
+    for c in cols:
+        expr = text(c)
+        parts.append(f", CAST(d_{c}.code AS INTEGER) AS {c}")
+        joins.append(f"LEFT JOIN (SELECT v, row_number() OVER (ORDER BY v COLLATE \"C\") AS code FROM "
+                     f"(SELECT DISTINCT {expr} AS v FROM {table})) d_{c} ON d_{c}.v = {expr}")
+    return "".join(parts) + f" FROM {table} " + " ".join(joins)
+
+
+LABEL_ENCODE_ARTICLES = PURCHASES + _code_sql(
+    "articles", "article_id",
+    ["product_code", "product_type_no", "product_group_name", "graphical_appearance_no", "colour_group_code",
+     "perceived_colour_value_id", "perceived_colour_master_id", "department_no", "index_code", "index_group_no",
+     "section_no", "garment_group_no"],
+    lambda c: f"CAST({c} AS VARCHAR)")
+
+LABEL_ENCODE_CUSTOMERS = PURCHASES + _code_sql(
+    "customers", "customer_id", ["FN", "Active", "club_member_status", "fashion_news_frequency", "postal_code"],
+    lambda c: (f"CAST(coalesce({c}, -1.0) AS VARCHAR)" if c in ("FN", "Active") else f"coalesce({c}, '-1')"))
+
+ID_MAP_ROUNDTRIP = PURCHASES + """
+SELECT 'customer' AS kind, customer_id AS raw_id, CAST(row_number() OVER (ORDER BY customer_id) AS INTEGER) AS idx
+FROM (SELECT DISTINCT customer_id FROM customers)
+UNION ALL
+SELECT 'article', article_id, CAST(row_number() OVER (ORDER BY article_id) AS INTEGER)
+FROM (SELECT DISTINCT CASE WHEN length(trim(article_id)) < 10 THEN lpad(trim(article_id), 10, '0') ELSE trim(article_id) END
+      AS article_id FROM articles)
+"""
+
+EMBEDDING_TABLE = PURCHASES + """
+SELECT DISTINCT 'article' AS kind, model_name,
+       CASE WHEN length(trim(article_id)) < 10 THEN lpad(trim(article_id), 10, '0') ELSE trim(article_id) END AS id, vector
+FROM article_vectors WHERE len(vector) = 16 AND list_bool_and(list_transform(vector, lambda x: x IS NOT NULL AND isfinite(x)))
+UNION ALL
+SELECT DISTINCT 'customer', model_name, customer_id, vector
+FROM customer_vectors WHERE len(vector) = 16 AND list_bool_and(list_transform(vector, lambda x: x IS NOT NULL AND isfinite(x)))
+"""
+
+INGEST_TRANSACTIONS = PURCHASES + """
+SELECT p.t_dat, p.customer_id, p.article_id, p.price, p.sales_channel_id, p.week,
+       p.customer_id IN (SELECT customer_id FROM customers) AS known_customer,
+       p.article_id IN (SELECT CASE WHEN length(trim(article_id)) < 10 THEN lpad(trim(article_id), 10, '0')
+                               ELSE trim(article_id) END FROM articles) AS known_article
+FROM p
+"""
+
+TRANSACTIONS_STREAM_INGEST = INGEST_TRANSACTIONS
+
+PREPROCESS_DATASET = PURCHASES + """
+, cmap AS (SELECT customer_id, CAST(row_number() OVER (ORDER BY customer_id) AS INTEGER) AS idx
+           FROM (SELECT DISTINCT customer_id FROM customers))
+, amap AS (SELECT article_id, CAST(row_number() OVER (ORDER BY article_id) AS INTEGER) AS idx
+           FROM (SELECT DISTINCT CASE WHEN length(trim(article_id)) < 10 THEN lpad(trim(article_id), 10, '0')
+                                      ELSE trim(article_id) END AS article_id FROM articles))
+SELECT p.t_dat, cmap.idx AS customer_id, amap.idx AS article_id, p.price, p.sales_channel_id
+FROM p LEFT JOIN cmap USING (customer_id) LEFT JOIN amap USING (article_id)
+"""
