@@ -402,3 +402,67 @@ def preprocess_dataset(spark: SparkSession, folder: str) -> DataFrame:
     d = Dataset(spark, folder)
     tables = preprocess(spark, d.tables.transactions, d.customers, d.tables.articles, store.new_workspace(spark, "datasets"), "retail")
     return tables["inter"]
+
+
+# ---------------------------------------------------------------- embeddings
+
+from basketflow.operators import embeddings  # noqa: E402
+
+SEQUENCE_CUTOFF = "2020-08-19"
+
+
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    return embeddings.purchase_sequences(Dataset(spark, folder).history_before(SEQUENCE_CUTOFF))
+
+
+def item2vec(spark: SparkSession, folder: str) -> DataFrame:
+    seqs = embeddings.purchase_sequences(Dataset(spark, folder).history_before(SEQUENCE_CUTOFF))
+    return embeddings.item2vec(seqs)
+
+
+def _two_tower(d: Dataset) -> DataFrame:
+    from basketflow.functions.ids import pad_article_id
+
+    return (d.tables.article_vectors.filter(F.col("model_name") == "two_tower")
+            .select(pad_article_id(F.col("article_id")).alias("article_id"), "vector"))
+
+
+def item_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return embeddings.item_vectors(d.articles, _two_tower(d))
+
+
+def user_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return embeddings.user_vectors(d.customers, d.history_before(SEQUENCE_CUTOFF), _two_tower(d))
+
+
+def product_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return embeddings.product_vectors(d.articles, embeddings.item_vectors(d.articles, _two_tower(d)))
+
+
+def tfidf(spark: SparkSession, folder: str) -> DataFrame:
+    return embeddings.article_tfidf(Dataset(spark, folder).tables.articles)
+
+
+def text_svd(spark: SparkSession, folder: str) -> DataFrame:
+    return embeddings.text_svd(Dataset(spark, folder).tables.articles, 256)
+
+
+def item_buyer_svd(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return embeddings.item_buyer_svd(d.articles, d.history, 128)
+
+
+def user_product_svd(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return embeddings.user_product_svd(d.customers, d.history, d.articles, 128)
+
+
+def embedding_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    from basketflow.functions.ids import pad_article_id
+
+    d = Dataset(spark, folder)
+    items = d.tables.article_vectors.select(pad_article_id(F.col("article_id")).alias("article_id"), "model_name", "vector")
+    return embeddings.embedding_similarity(rules.order_history(d.history), d.tables.customer_vectors, items)

@@ -618,3 +618,70 @@ PREPROCESS_DATASET = PURCHASES + """
 SELECT p.t_dat, cmap.idx AS customer_id, amap.idx AS article_id, p.price, p.sales_channel_id
 FROM p LEFT JOIN cmap USING (customer_id) LEFT JOIN amap USING (article_id)
 """
+
+
+PURCHASE_SEQUENCES = PURCHASES + """
+SELECT customer_id, list(article_id ORDER BY t_dat, _row) AS tokens FROM p WHERE t_dat < DATE '2020-08-19' GROUP BY 1
+"""
+
+_TWO_TOWER = """
+, tt AS (SELECT CASE WHEN length(trim(article_id)) < 10 THEN lpad(trim(article_id), 10, '0') ELSE trim(article_id) END AS article_id,
+                any_value(vector) AS vector
+         FROM article_vectors WHERE model_name = 'two_tower' GROUP BY 1)
+, arts AS (SELECT DISTINCT CASE WHEN length(trim(article_id)) < 10 THEN lpad(trim(article_id), 10, '0') ELSE trim(article_id) END
+           AS article_id, product_code FROM articles)
+, iv AS (SELECT a.article_id, a.product_code,
+                CASE WHEN tt.vector IS NULL OR sqrt(list_sum(list_transform(tt.vector, lambda x: CAST(x AS DOUBLE) * x))) = 0
+                     THEN list_transform(range(16), lambda i: CAST(0.25 AS FLOAT))
+                     ELSE list_transform(tt.vector, lambda x: CAST(CAST(x AS DOUBLE)
+                          / sqrt(list_sum(list_transform(tt.vector, lambda y: CAST(y AS DOUBLE) * CAST(y AS DOUBLE)))) AS FLOAT))
+                END AS vector
+         FROM arts a LEFT JOIN tt USING (article_id))
+"""
+
+ITEM_VECTORS = PURCHASES + _TWO_TOWER + """
+SELECT article_id, vector FROM iv
+"""
+
+PRODUCT_VECTORS = PURCHASES + _TWO_TOWER + """
+, comp AS (SELECT iv.product_code, t.i, sum(CAST(iv.vector[t.i] AS DOUBLE)) AS c FROM iv, range(1, 17) t(i) GROUP BY 1, 2)
+, s AS (SELECT product_code, list(c ORDER BY i) AS v FROM comp GROUP BY 1)
+SELECT product_code, list_transform(v, lambda x: CAST(x / sqrt(list_sum(list_transform(v, lambda y: y * y))) AS FLOAT)) AS vector FROM s
+"""
+
+USER_VECTORS = PURCHASES + _TWO_TOWER + """
+, rows AS (SELECT h.customer_id, tt.vector FROM p h JOIN tt USING (article_id) WHERE h.t_dat < DATE '2020-08-19')
+, comp AS (SELECT r.customer_id, t.i, avg(CAST(r.vector[t.i] AS DOUBLE)) AS c FROM rows r, range(1, 17) t(i) GROUP BY 1, 2)
+, m AS (SELECT customer_id, list(c ORDER BY i) AS v FROM comp GROUP BY 1)
+, u AS (SELECT customer_id, CASE WHEN sqrt(list_sum(list_transform(v, lambda y: y * y))) > 0
+               THEN list_transform(v, lambda x: CAST(x / sqrt(list_sum(list_transform(v, lambda y: y * y))) AS FLOAT)) END AS vector FROM m)
+SELECT c.customer_id, coalesce(u.vector, list_transform(range(16), lambda i: CAST(1.0 / 16 AS FLOAT))) AS vector
+FROM customers c LEFT JOIN u USING (customer_id)
+"""
+
+TFIDF = PURCHASES + """
+, docs AS (SELECT article_id, lower(concat_ws(' ', coalesce(prod_name, ''), coalesce(product_type_name, ''),
+                 coalesce(product_group_name, ''), coalesce(graphical_appearance_name, ''), coalesce(colour_group_name, ''),
+                 coalesce(perceived_colour_value_name, ''), coalesce(perceived_colour_master_name, ''),
+                 coalesce(department_name, ''), coalesce(index_name, ''), coalesce(index_group_name, ''),
+                 coalesce(section_name, ''), coalesce(garment_group_name, ''), coalesce(detail_desc, 'nan'))) AS text FROM articles)
+, toks AS (SELECT article_id, unnest(regexp_extract_all(text, '[\\pL\\p{Nd}_]{2,}')) AS term FROM docs)
+, tf AS (SELECT article_id, term, count(*) AS tf FROM toks GROUP BY 1, 2)
+, df AS (SELECT term, count(*) AS df FROM tf GROUP BY 1 HAVING count(*) >= 3)
+, w AS (SELECT tf.article_id, tf.term, tf.tf * (ln((1 + (SELECT count(*) FROM articles)) / (1.0 + df.df)) + 1) AS w
+        FROM tf JOIN df USING (term))
+SELECT article_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY article_id)) AS weight FROM w
+"""
+
+EMBEDDING_SIMILARITY = PURCHASES + _STANDARD_RULES + """
+, av AS (SELECT DISTINCT CASE WHEN length(trim(article_id)) < 10 THEN lpad(trim(article_id), 10, '0') ELSE trim(article_id) END
+         AS article_id, model_name, vector FROM article_vectors)
+, cv AS (SELECT DISTINCT customer_id, model_name, vector FROM customer_vectors)
+, models AS (SELECT DISTINCT model_name FROM (SELECT model_name FROM av UNION SELECT model_name FROM cv))
+, pairs AS (SELECT DISTINCT customer_id, article_id FROM r_oh)
+SELECT pairs.customer_id, pairs.article_id, models.model_name,
+       list_sum(list_transform(range(16), lambda i: CAST(cv.vector[i + 1] AS DOUBLE) * CAST(av.vector[i + 1] AS DOUBLE))) AS similarity
+FROM pairs CROSS JOIN models
+LEFT JOIN cv ON cv.customer_id = pairs.customer_id AND cv.model_name = models.model_name
+LEFT JOIN av ON av.article_id = pairs.article_id AND av.model_name = models.model_name
+"""
