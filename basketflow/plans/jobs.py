@@ -466,3 +466,107 @@ def embedding_similarity(spark: SparkSession, folder: str) -> DataFrame:
     d = Dataset(spark, folder)
     items = d.tables.article_vectors.select(pad_article_id(F.col("article_id")).alias("article_id"), "model_name", "vector")
     return embeddings.embedding_similarity(rules.order_history(d.history), d.tables.customer_vectors, items)
+
+
+# ---------------------------------------------------------------- training tables and models
+
+from basketflow.operators import ranking  # noqa: E402
+from basketflow.plans import training  # noqa: E402
+
+
+def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
+    return training.train_valid_table(Dataset(spark, folder))
+
+
+def drop_negative_groups(spark: SparkSession, folder: str) -> DataFrame:
+    t = training.train_valid_table(Dataset(spark, folder))
+    return ranking.drop_negative_groups(t.filter(~F.col("is_valid"))).select(
+        "week", "customer_id", "article_id", "label", F.col("group_size").cast("long"))
+
+
+def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The model input; the ordered feature list and categorical subset are stored beside a sample of it."""
+    d = Dataset(spark, folder)
+    m = training.feature_matrix(d)
+    ws = store.new_workspace(spark, "feature-matrix")
+    spark.createDataFrame([(i, f, f in training.CATEGORICAL) for i, f in enumerate(training.FEATURES)],
+                          "position int, feature string, categorical boolean").write.parquet(f"{ws}/feature_list")
+    return ranking.assemble_features(m, training.FEATURES).select("week", "customer_id", "article_id", "label", "features")
+
+
+def gbt_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from basketflow.operators import metrics
+
+    d = Dataset(spark, folder)
+    m = training.feature_matrix(d)
+    model, fills = ranking.fit_gbt_classifier(m, training.FEATURES)
+    ws = store.new_workspace(spark, "gbt")
+    ranking.save_model(spark, model, ws, training.FEATURES, training.CATEGORICAL, {"fills": fills})
+    valid = m.filter(F.col("is_valid"))
+    scored = ranking.score_with(model, {"features": training.FEATURES, "fills": fills}, valid)
+    auc_row = metrics.auc(scored.join(valid.select("customer_id", "article_id", "label"), ["customer_id", "article_id"])).collect()[0]
+    spark.createDataFrame([(float(auc_row["auc"]) if auc_row["auc"] is not None else None,)], "validation_auc double") \
+        .write.parquet(f"{ws}/validation_auc")
+    return scored.select("customer_id", "article_id", F.col("score").alias("probability"))
+
+
+def score_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    m = training.feature_matrix(d)
+    model, fills = ranking.fit_gbt_classifier(m, training.FEATURES)
+    ws = store.new_workspace(spark, "scorer")
+    ranking.save_model(spark, model, ws, training.FEATURES, training.CATEGORICAL, {"fills": fills})
+    loaded, meta = ranking.load_model(spark, ws)
+    rows = m.filter(F.col("week") == 1)
+    shuffled = rows.select(*reversed(rows.columns))
+    scored = ranking.score_with(loaded, meta, shuffled)
+    scored.write.parquet(f"{ws}/scores")
+    return spark.read.parquet(f"{ws}/scores")
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    m = training.feature_matrix(d)
+    model, _ = ranking.fit_gbt_classifier(m, training.FEATURES)
+    return ranking.feature_importance(model, training.FEATURES, spark)
+
+
+# ---------------------------------------------------------------- factor models
+
+from basketflow.operators import factorization  # noqa: E402
+
+
+def _with_history(d: Dataset) -> DataFrame:
+    return d.targets.join(d.history.select("customer_id").distinct(), "customer_id", "left_semi")
+
+
+def als(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    from basketflow.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    return factorization.als(d.history, _with_history(d), rules.item_pool(d.history, 5, 1000))
+
+
+def group_als(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    from basketflow.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    return factorization.group_als(d.history, _with_history(d), d.age_groups)
+
+
+def bpr(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    from basketflow.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    return factorization.bpr(d.history, _with_history(d), rules.item_pool(d.history, 5, 1000))
+
+
+def group_bpr(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    from basketflow.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    return factorization.group_bpr(d.history, _with_history(d), d.age_groups, rules.item_pool(d.history, 5, 1000))
