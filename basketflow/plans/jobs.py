@@ -570,3 +570,17 @@ def group_bpr(spark: SparkSession, folder: str) -> DataFrame:
 
     checkpoint_dir(spark)
     return factorization.group_bpr(d.history, _with_history(d), d.age_groups, rules.item_pool(d.history, 5, 1000))
+
+
+# ---------------------------------------------------------------- pipelines
+
+from basketflow.plans import recall as _recall  # noqa: E402
+
+
+def recall_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Default recall for the validation week; the candidate table is written as Parquet and read back."""
+    d = Dataset(spark, folder)
+    cands = _recall.recall_candidates(d.history, d.targets, d.customers, d.articles, d.purchases)
+    path = f"{store.new_workspace(spark, 'recall')}/candidates"
+    cands.write.parquet(path)
+    return spark.read.parquet(path)
