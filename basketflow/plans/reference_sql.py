@@ -685,3 +685,58 @@ FROM pairs CROSS JOIN models
 LEFT JOIN cv ON cv.customer_id = pairs.customer_id AND cv.model_name = models.model_name
 LEFT JOIN av ON av.article_id = pairs.article_id AND av.model_name = models.model_name
 """
+
+
+# Sequence positions: each customer's rows by date, then file order.
+_SEQUENCES = """
+, seq AS (SELECT customer_id, article_id, row_number() OVER (PARTITION BY customer_id ORDER BY t_dat, _row) AS pos,
+                 count(*) OVER (PARTITION BY customer_id) AS L FROM history)
+, sim_all AS (
+    SELECT a.article_id, b.article_id AS neighbour_id,
+           sum((CASE WHEN b.pos > a.pos THEN 1.0 ELSE 0.9 END) * pow(0.7, abs(b.pos - a.pos) - 1) / ln(1 + a.L)) AS weight
+    FROM seq a JOIN seq b ON a.customer_id = b.customer_id AND a.pos <> b.pos
+    WHERE a.pos < a.L GROUP BY 1, 2)
+, sim AS (
+    SELECT article_id, neighbour_id, weight, CAST(rn AS INTEGER) AS rank FROM (
+        SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY weight DESC, neighbour_id) AS rn,
+               count(*) OVER (PARTITION BY article_id) AS nb FROM sim_all) WHERE nb >= 5 AND rn <= 20)
+"""
+
+ITEM_SIMILARITY = PURCHASES + _SEQUENCES + """
+SELECT * FROM sim
+"""
+
+ITEM_CF = PURCHASES + _SEQUENCES + """
+SELECT h.customer_id, sim.neighbour_id AS article_id, 'ItemCF_1' AS method, sim.weight AS score
+FROM history h JOIN sim USING (article_id)
+WHERE h.t_dat > (SELECT max(t_dat) FROM history) - INTERVAL 7 DAY
+"""
+
+GENERATE_CANDIDATES = PURCHASES + _STANDARD_RULES + """
+, r_pd AS (
+    SELECT t.customer_id, top.article_id, 'TimeHistoryDecay_1' AS method, top.score FROM targets t,
+           (SELECT article_id, sum(value * n) AS score FROM decay GROUP BY 1 ORDER BY score DESC, article_id LIMIT 12) top
+), u AS (
+    SELECT *, 0 AS idx FROM r_oh UNION ALL SELECT *, 1 FROM r_ip UNION ALL SELECT *, 2 FROM r_pd
+), cut AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY idx, customer_id ORDER BY score DESC, article_id) AS rn FROM u)
+    WHERE rn <= 200
+), ml AS (SELECT customer_id, article_id, list(method ORDER BY idx) AS source_methods
+          FROM (SELECT customer_id, article_id, method, min(idx) AS idx FROM cut GROUP BY 1, 2, 3) GROUP BY 1, 2
+), m AS (SELECT customer_id, article_id, 'ensemble' AS source_method, sum(score) AS source_score FROM cut GROUP BY 1, 2)
+SELECT customer_id, article_id, source_method, source_score, source_methods, CAST(rn AS INTEGER) AS source_rank FROM (
+    SELECT m.*, ml.source_methods, row_number() OVER (PARTITION BY customer_id ORDER BY source_score DESC, article_id) AS rn
+    FROM m JOIN ml USING (customer_id, article_id)) WHERE rn <= 500
+"""
+
+PIVOT_RULE_SCORES = PURCHASES + _SEQUENCES + _STANDARD_RULES + """
+, cf AS (SELECT h.customer_id, sim.neighbour_id AS article_id, 'ItemCF_1' AS method, sim.weight AS score
+         FROM history h JOIN sim USING (article_id)
+         WHERE h.t_dat > (SELECT max(t_dat) FROM history) - INTERVAL 7 DAY)
+, u AS (SELECT * FROM r_oh UNION ALL SELECT * FROM cf UNION ALL SELECT * FROM r_pop)
+SELECT customer_id, article_id,
+       sum(score) FILTER (WHERE method = 'OrderHistory_1') AS orderhistory_1,
+       sum(score) FILTER (WHERE method = 'ItemCF_1') AS itemcf_1,
+       sum(score) FILTER (WHERE method = 'TimeHistory_1') AS timehistory_1
+FROM u GROUP BY 1, 2
+"""
