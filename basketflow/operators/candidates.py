@@ -155,6 +155,10 @@ def collect_rules(rule_rows: Sequence[DataFrame], labels: DataFrame | None, filt
     x = _union(list(rule_rows))
     x = normalize(x, norm_type) if norm else x
     x = exclude_items(x, filters)
+    # The gate reads the normalised rows in several branches: write them once.
+    from basketflow.session import materialize
+
+    x = materialize(x)
     x = apply_cuts(x, cuts) if cuts is not None else positive_rate_gate(x, labels, min_pos_rate)
     return x.select("customer_id", "article_id", "method", "score")
 

@@ -1,0 +1,133 @@
+"""LambdaRank boosting with MLlib regression trees.
+
+Each round computes, per ranking group (one customer in one week), the
+LambdaRank gradient and Hessian of every row: pairs of a positive and a
+negative row weighted by the NDCG@k change of swapping them (Burges, 2010).
+A ``DecisionTreeRegressor`` is fitted to the Newton step ``-g / h`` with
+weight ``h``, and the scores move by ``learning_rate`` times its prediction.
+Groups are bounded by the candidate list of one customer, so the per-group
+pandas step is small; scores are checkpointed every few rounds to cut the
+lineage. Rounds stop when validation NDCG@k has not improved for
+``patience`` rounds, and the best round is kept.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from basketflow.operators import metrics, ranking
+
+
+def _gradient_fn(k: int, sigma: float):
+    def lambdas(pdf):
+        import numpy as np
+
+        s = pdf["score"].to_numpy(dtype="float64")
+        y = pdf["label"].to_numpy(dtype="float64")
+        n = len(s)
+        g = np.zeros(n)
+        h = np.zeros(n)
+        pos_idx, neg_idx = np.where(y > 0)[0], np.where(y <= 0)[0]
+        if len(pos_idx) and len(neg_idx):
+            order = np.lexsort((np.arange(n), -s))
+            rank = np.empty(n)
+            rank[order] = np.arange(1, n + 1)
+            disc = np.where(rank <= k, 1.0 / np.log2(rank + 1.0), 0.0)
+            gain = 2.0 ** y - 1.0
+            ideal = np.sort(gain)[::-1][:k]
+            idcg = float(np.sum(ideal / np.log2(np.arange(2, len(ideal) + 2))))
+            if idcg > 0:
+                diff = s[pos_idx][:, None] - s[neg_idx][None, :]
+                rho = 1.0 / (1.0 + np.exp(np.clip(sigma * diff, -50, 50)))
+                delta = np.abs(gain[pos_idx][:, None] - gain[neg_idx][None, :]) * \
+                    np.abs(disc[pos_idx][:, None] - disc[neg_idx][None, :]) / idcg
+                lam = sigma * rho * delta
+                hess = sigma * sigma * rho * (1.0 - rho) * delta
+                g[pos_idx] -= lam.sum(axis=1)
+                g[neg_idx] += lam.sum(axis=0)
+                h[pos_idx] += hess.sum(axis=1)
+                h[neg_idx] += hess.sum(axis=0)
+        out = pdf[["row_id"]].copy()
+        out["g"] = g
+        out["h"] = h
+        return out
+
+    return lambdas
+
+
+GRAD_SCHEMA = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("g", T.DoubleType()),
+                            T.StructField("h", T.DoubleType())])
+
+
+def fit_lambda_ranker(train: DataFrame, valid: DataFrame, feature_cols: Sequence[str], rounds: int = 500,
+                      learning_rate: float = 0.05, depth: int = 6, patience: int = 50, k: int = 12, sigma: float = 1.0,
+                      seed: int = 42, group_cols: Sequence[str] = ("week", "customer_id"), checkpoint_every: int = 5):
+    """Boost trees on LambdaRank gradients; returns (trees kept, fills, per-round validation NDCG, validation scores)."""
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    keys = list(group_cols)
+    fills = ranking.fit_below_min_fills(train, feature_cols)
+
+    def prep(df: DataFrame) -> DataFrame:
+        v = ranking.to_vectors(df, feature_cols, fills)
+        return v.select(*keys, "article_id", "label", "features").withColumn("row_id", F.monotonically_increasing_id()) \
+            .withColumn("score", F.lit(0.0)).checkpoint()
+
+    tr, va = prep(train), prep(valid)
+    grad = _gradient_fn(k, sigma)
+    trees, history = [], []
+    best, best_round, best_valid = -1.0, 0, va
+    for r in range(rounds):
+        gh = tr.select(*keys, "row_id", "score", "label").groupBy(*keys).applyInPandas(grad, GRAD_SCHEMA)
+        data = (tr.join(gh, "row_id")
+                .withColumn("w", F.col("h") + F.lit(1e-9))
+                .withColumn("t", -F.col("g") / F.col("w")))
+        tree = DecisionTreeRegressor(featuresCol="features", labelCol="t", weightCol="w", maxDepth=depth,
+                                     seed=seed + r, minInstancesPerNode=1).fit(data)
+        trees.append(tree)
+
+        def advance(df: DataFrame) -> DataFrame:
+            return tree.transform(df).withColumn("score", F.col("score") + F.lit(learning_rate) * F.col("prediction")) \
+                .drop("prediction")
+
+        tr, va = advance(tr), advance(va)
+        if (r + 1) % checkpoint_every == 0:
+            tr, va = tr.checkpoint(), va.checkpoint()
+        ndcg = metrics.ndcg_at_k(va, keys, k, "score", "label").collect()[0]["ndcg"]
+        history.append(float(ndcg))
+        if ndcg > best:
+            best, best_round, best_valid = ndcg, r + 1, va.select(*keys, "article_id", "label", "score").checkpoint()
+        if r + 1 - best_round >= patience:
+            break
+    return trees[:best_round], fills, history, best_valid
+
+
+def save_trees(spark: SparkSession, trees, path: str, features: Sequence[str], fills: dict, learning_rate: float,
+               categorical: Sequence[str] = (), history: Sequence[float] = ()) -> None:
+    for i, t in enumerate(trees):
+        t.write().overwrite().save(f"{path.rstrip('/')}/tree_{i:04d}")
+    meta = {"features": list(features), "categorical": list(categorical), "fills": fills, "learning_rate": learning_rate,
+            "n_trees": len(trees), "validation_ndcg": list(history), "kind": "LambdaRankTrees"}
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path.rstrip('/')}/meta")
+
+
+def load_trees(spark: SparkSession, path: str):
+    from pyspark.ml.regression import DecisionTreeRegressionModel
+
+    meta = json.loads(spark.read.text(f"{path.rstrip('/')}/meta").collect()[0][0])
+    trees = [DecisionTreeRegressionModel.load(f"{path.rstrip('/')}/tree_{i:04d}") for i in range(meta["n_trees"])]
+    return trees, meta
+
+
+def score_trees(trees, meta: dict, table: DataFrame) -> DataFrame:
+    """Sum of ``learning_rate`` times each tree's prediction, features in the stored order."""
+    df = ranking.to_vectors(table, meta["features"], meta["fills"]).withColumn("score", F.lit(0.0))
+    for t in trees:
+        df = t.transform(df).withColumn("score", F.col("score") + F.lit(meta["learning_rate"]) * F.col("prediction")) \
+            .drop("prediction")
+    return df.select("customer_id", "article_id", "score")

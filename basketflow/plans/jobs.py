@@ -584,3 +584,49 @@ def recall_candidates(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{store.new_workspace(spark, 'recall')}/candidates"
     cands.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def lambda_ranker(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranker on groups with a positive (weeks 2..5), stopped on week-1 NDCG@12; scores of the week-1 pairs."""
+    from basketflow.operators import lambdarank
+    from basketflow.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    d = Dataset(spark, folder)
+    m = training.feature_matrix(d)
+    train = ranking.drop_negative_groups(m.filter(~F.col("is_valid")))
+    trees, fills, hist, best_valid = lambdarank.fit_lambda_ranker(train, m.filter(F.col("is_valid")), training.FEATURES)
+    ws = store.new_workspace(spark, "lambda-ranker")
+    lambdarank.save_trees(spark, trees, ws, training.FEATURES, fills, 0.05, history=hist)
+    return best_valid.select("customer_id", "article_id", "score")
+
+
+# ---------------------------------------------------------------- backtests
+
+from basketflow.plans import backtest as _backtest  # noqa: E402
+
+
+def build_week_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    return _backtest.build_week_dataset(Dataset(spark, folder), 1)
+
+
+def small_recall_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Week 1 gated by its labels; the test week 0 reuses week 1's cuts. The wide tables are stacked."""
+    d = Dataset(spark, folder)
+    w1, cuts = _backtest.small_recall_week(d, 1)
+    path = f"{store.new_workspace(spark, 'small-recall')}/cuts"
+    cuts.write.parquet(path)
+    w0, _ = _backtest.small_recall_week(d, 0, spark.read.parquet(path))
+    return w1.unionByName(w0, allowMissingColumns=True)
+
+
+def large_recall_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return _backtest.large_recall_week(Dataset(spark, folder), 1)
+
+
+def weekly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return _backtest.weekly_backtest(spark, Dataset(spark, folder))
+
+
+def end_to_end_submission(spark: SparkSession, folder: str) -> DataFrame:
+    return _backtest.end_to_end_submission(spark, Dataset(spark, folder))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.functions.dates import week_end_str, week_start_str
+from basketflow.functions.dates import week_end_str, week_start_str  # noqa: F401
 from basketflow.operators import features, prepare, ranking, rules
 from basketflow.plans.context import Dataset
 from basketflow.sources.purchases import before, between

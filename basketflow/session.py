@@ -48,3 +48,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark)
     path = os.path.join(base, name)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy (cuts the lineage)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
