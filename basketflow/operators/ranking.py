@@ -152,3 +152,52 @@ def feature_importance(model, feature_cols: Sequence[str], spark: SparkSession)
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     # One row per feature: a handful of rows.
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+# ---------------------------------------------------------------- feed-forward scorer
+
+def with_frozen_vectors(table: DataFrame, customer_vectors: DataFrame, article_vectors: DataFrame,
+                        models: Sequence[str], dim: int = 16) -> tuple[DataFrame, list[str]]:
+    """Add one column per vector component of each model for the customer and the article (zeros when missing)."""
+    cols = []
+    out = table
+    for side, vecs, key in (("c", customer_vectors, "customer_id"), ("a", article_vectors, "article_id")):
+        for m in models:
+            v = vecs.filter(F.col("model_name") == m).select(key, F.col("vector").alias("_v")).dropDuplicates([key])
+            names = [f"{side}_{m}_{i}" for i in range(dim)]
+            out = out.join(v, key, "left").select(
+                *out.columns, *[F.coalesce(F.col("_v")[i].cast("double"), F.lit(0.0)).alias(n) for i, n in enumerate(names)])
+            cols += names
+    return out, cols
+
+
+def fit_neural_scorer(train_valid: DataFrame, feature_cols: Sequence[str], hidden: Sequence[int] = (512, 256),
+                      epochs: int = 8, iters_per_epoch: int = 5, seed: int = 42):
+    """Standardised features (training statistics only) into a perceptron; the epoch with best validation AUC wins.
+
+    Epochs are warm-started fits: each starts from the previous weights.
+    """
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.feature import StandardScaler
+
+    from basketflow.operators import metrics
+
+    fills = fit_below_min_fills(train_valid.filter(~F.col("is_valid")), feature_cols)
+    vec = to_vectors(train_valid, feature_cols, fills, "raw").withColumn("label", F.col("label").cast("double"))
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec.filter(~F.col("is_valid")))
+    data = scaler.transform(vec).checkpoint()
+    train, valid = data.filter(~F.col("is_valid")), data.filter(F.col("is_valid"))
+    layers = [len(feature_cols), *hidden, 2]
+    best, best_model, weights, history = -1.0, None, None, []
+    for _ in range(epochs):
+        mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=iters_per_epoch, seed=seed, blockSize=128)
+        if weights is not None:
+            mlp.setInitialWeights(weights)
+        model = mlp.fit(train)
+        weights = model.weights
+        scored = probability_of_one(model.transform(valid)).select("score", "label")
+        a = metrics.auc(scored).collect()[0]["auc"]
+        history.append(a)
+        if a is not None and a > best:
+            best, best_model = a, model
+    return best_model or model, scaler, fills, history

@@ -630,3 +630,23 @@ def weekly_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def end_to_end_submission(spark: SparkSession, folder: str) -> DataFrame:
     return _backtest.end_to_end_submission(spark, Dataset(spark, folder))
+
+
+def neural_scorer(spark: SparkSession, folder: str) -> DataFrame:
+    """Perceptron on the model features plus frozen customer and article vectors of both external models."""
+    from basketflow.functions.ids import pad_article_id
+    from basketflow.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    d = Dataset(spark, folder)
+    m = training.feature_matrix(d)
+    items = d.tables.article_vectors.select(pad_article_id(F.col("article_id")).alias("article_id"), "model_name", "vector")
+    table, vec_cols = ranking.with_frozen_vectors(m, d.tables.customer_vectors, items, ["two_tower", "deep_retrieval"])
+    feats = training.FEATURES + vec_cols
+    model, scaler, fills, hist = ranking.fit_neural_scorer(table, feats)
+    ws = store.new_workspace(spark, "neural")
+    ranking.save_model(spark, model, f"{ws}/model", feats, training.CATEGORICAL, {"fills": fills, "validation_auc": hist})
+    scaler.write().overwrite().save(f"{ws}/scaler")
+    valid = ranking.to_vectors(table.filter(F.col("is_valid")), feats, fills, "raw")
+    scored = ranking.probability_of_one(model.transform(scaler.transform(valid)))
+    return scored.select("customer_id", "article_id", F.col("score").alias("probability"))
