@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.decay import decay_curve
 from basketflow.functions.ranking import top_n
+from basketflow.functions.skew import split_self_join
 from basketflow.sources.purchases import latest_date
 
 RULE_COLUMNS = ["customer_id", "article_id", "method", "score"]
@@ -118,13 +119,13 @@ def co_purchase_counts(history: DataFrame) -> DataFrame:
     """``co(i, j)``: customers who bought both ``i`` and ``j`` (``i != j``), over distinct ``(customer, article)``.
 
     The self-join on the customer is partially aggregated by ``(i, j)`` in the
-    same task, so only pair counts are shuffled; adaptive skew handling splits a
-    customer partition that holds far more pairs than the rest.
+    same task, so only pair counts are shuffled; a customer with more than
+    ``chunk`` articles is split over several tasks (``functions.skew``).
     """
     pairs = history.select("customer_id", "article_id").distinct()
     left = pairs.withColumnRenamed("article_id", "i")
     right = pairs.withColumnRenamed("article_id", "j")
-    return (left.join(right, "customer_id").filter(F.col("i") != F.col("j"))
+    return (split_self_join(left, right, ["customer_id"]).filter(F.col("i") != F.col("j"))
             .groupBy("i", "j").agg(F.count(F.lit(1)).alias("co")))
 
 
@@ -190,7 +191,7 @@ def item_similarity(history: DataFrame, top_k: int = 20, min_neighbours: int = 5
     d = F.col("pb") - F.col("pa")
     weight = (F.when(d > 0, F.lit(1.0)).otherwise(F.lit(0.9)) * F.pow(F.lit(0.7), F.abs(d) - 1)
               / F.log(F.lit(1.0) + F.col("L")))
-    pairs = (a.join(b, ["customer_id", *keys])
+    pairs = (split_self_join(a, b, ["customer_id", *keys])
              .filter((F.col("pa") != F.col("pb")) & (F.col("pa") < F.col("L")))
              .groupBy(*keys, F.col("item").alias("article_id"), "neighbour_id").agg(F.sum(weight).alias("weight")))
     counts = pairs.groupBy(*keys, "article_id").agg(F.count(F.lit(1)).alias("_nb"))
