@@ -740,3 +740,30 @@ SELECT customer_id, article_id,
        sum(score) FILTER (WHERE method = 'TimeHistory_1') AS timehistory_1
 FROM u GROUP BY 1, 2
 """
+
+
+# Weeks 1..5: repurchase candidates on the history before start(w), labelled by week w.
+_TRAIN_WEEKS = """
+, wk AS (SELECT CAST(range AS INTEGER) AS week,
+                CAST(DATE '2020-09-29' - INTERVAL (7 * range + 6) DAY AS DATE) AS w_start FROM range(1, 6))
+, hist_w AS (SELECT wk.week, p.customer_id, p.article_id, max(p.t_dat) AS last_t
+             FROM wk JOIN p ON p.t_dat < wk.w_start GROUP BY 1, 2, 3)
+, cand AS (SELECT week, customer_id, article_id FROM (
+             SELECT *, date_diff('day', last_t, max(last_t) OVER (PARTITION BY week, customer_id)) AS gap FROM hist_w)
+           WHERE gap < 7)
+, bought AS (SELECT DISTINCT wk.week, p.customer_id, p.article_id FROM wk JOIN p
+             ON p.t_dat >= wk.w_start AND p.t_dat < wk.w_start + INTERVAL 7 DAY)
+, tv AS (SELECT c.week, c.customer_id, c.article_id,
+                CAST(CASE WHEN b.article_id IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS label, c.week = 1 AS is_valid
+         FROM cand c LEFT JOIN bought b USING (week, customer_id, article_id)
+         WHERE (c.week, c.customer_id) IN (SELECT (week, customer_id) FROM bought))
+"""
+
+TRAIN_VALID_SPLIT = PURCHASES + _TRAIN_WEEKS + """
+SELECT * FROM tv
+"""
+
+DROP_NEGATIVE_GROUPS = PURCHASES + _TRAIN_WEEKS + """
+SELECT week, customer_id, article_id, label, count(*) OVER (PARTITION BY week, customer_id) AS group_size FROM (
+    SELECT *, max(label) OVER (PARTITION BY week, customer_id) AS mx FROM tv WHERE NOT is_valid) WHERE mx > 0
+"""

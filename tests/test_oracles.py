@@ -15,7 +15,7 @@ ORACLE_JOBS = [
     "trailing_year_sales", "sanitize_numeric", "ranked_lists", "prediction_strings", "id_map_roundtrip",
     "embedding_table", "ingest_transactions", "preprocess_dataset", "purchase_sequences", "item_vectors",
     "user_vectors", "product_vectors", "tfidf", "embedding_similarity", "item_similarity", "item_cf",
-    "generate_candidates", "pivot_rule_scores",
+    "generate_candidates", "pivot_rule_scores", "train_valid_split", "drop_negative_groups",
 ]
 
 
