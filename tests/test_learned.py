@@ -113,3 +113,24 @@ def test_item_pool_is_bounded(spark, planted):
     pool = rules.item_pool(planted, days=5, size=10)
     assert pool.count() <= 10
     assert [r.pool_rank for r in pool.orderBy("pool_rank").collect()] == list(range(1, pool.count() + 1))
+
+
+def test_lambda_ranker_orders_groups_better_than_chance(spark):
+    from basketflow.operators import lambdarank
+
+    rnd = random.Random(11)
+    rows = []
+    for week in (1, 2, 3):
+        for c in range(40):
+            for a in range(8):
+                x = rnd.random()
+                rows.append((week, f"c{c}", f"a{a}", int(x > 0.8), x + rnd.gauss(0, 0.05), rnd.random()))
+    t = spark.createDataFrame(rows, "week int, customer_id string, article_id string, label int, x double, noise double")
+    train = t.filter("week > 1")
+    valid = t.filter("week = 1")
+    trees, fills, hist, best_valid = lambdarank.fit_lambda_ranker(train, valid, ["x", "noise"], rounds=4, patience=4, depth=3)
+    assert 1 <= len(trees) <= 4 and len(hist) == 4
+    learned = metrics.ndcg_at_k(best_valid, ["week", "customer_id"], 12).collect()[0]["ndcg"]
+    shuffled = valid.withColumn("score", F.rand(3))
+    chance = metrics.ndcg_at_k(shuffled, ["week", "customer_id"], 12).collect()[0]["ndcg"]
+    assert learned > chance
