@@ -266,10 +266,12 @@ def pivot_rule_scores(rows: DataFrame, methods: Sequence[str]) -> DataFrame:
 
 def minmax_fusion(wide: DataFrame, score_cols: Sequence[str], max_rank: float = 50.0) -> DataFrame:
     """Sum of min-max scaled score columns (nulls count 0) and its average rank per customer, cut at ``max_rank``."""
-    # Column bounds are scalar subqueries over the same plan; Spark merges them into one aggregate.
+    # All column bounds come from one aggregate row, read once as a scalar subquery.
+    bounds = wide.agg(F.struct(*[F.min(c).alias(f"lo_{c}") for c in score_cols],
+                               *[F.max(c).alias(f"hi_{c}") for c in score_cols])).scalar()
     fused = F.lit(0.0)
     for c in score_cols:
-        lo, hi = wide.agg(F.min(c)).scalar(), wide.agg(F.max(c)).scalar()
+        lo, hi = bounds[f"lo_{c}"], bounds[f"hi_{c}"]
         scaled = F.when(hi > lo, (F.col(c) - lo) / (hi - lo)).otherwise(F.lit(0.0))
         fused = fused + F.coalesce(F.when(F.col(c).isNotNull(), scaled), F.lit(0.0))
     j = wide

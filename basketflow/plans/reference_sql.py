@@ -767,3 +767,16 @@ DROP_NEGATIVE_GROUPS = PURCHASES + _TRAIN_WEEKS + """
 SELECT week, customer_id, article_id, label, count(*) OVER (PARTITION BY week, customer_id) AS group_size FROM (
     SELECT *, max(label) OVER (PARTITION BY week, customer_id) AS mx FROM tv WHERE NOT is_valid) WHERE mx > 0
 """
+
+MINMAX_FUSION = PIVOT_RULE_SCORES.replace("SELECT customer_id, article_id,\n       sum(score) FILTER", ", wide AS (SELECT customer_id, article_id,\n       sum(score) FILTER", 1).rstrip() + """)
+, b AS (SELECT min(orderhistory_1) AS lo1, max(orderhistory_1) AS hi1, min(itemcf_1) AS lo2, max(itemcf_1) AS hi2,
+               min(timehistory_1) AS lo3, max(timehistory_1) AS hi3 FROM wide)
+, f AS (SELECT wide.*,
+          coalesce(CASE WHEN b.hi1 > b.lo1 THEN (orderhistory_1 - b.lo1) / (b.hi1 - b.lo1) ELSE (CASE WHEN orderhistory_1 IS NOT NULL THEN 0.0 END) END, 0.0)
+        + coalesce(CASE WHEN b.hi2 > b.lo2 THEN (itemcf_1 - b.lo2) / (b.hi2 - b.lo2) ELSE (CASE WHEN itemcf_1 IS NOT NULL THEN 0.0 END) END, 0.0)
+        + coalesce(CASE WHEN b.hi3 > b.lo3 THEN (timehistory_1 - b.lo3) / (b.hi3 - b.lo3) ELSE (CASE WHEN timehistory_1 IS NOT NULL THEN 0.0 END) END, 0.0)
+          AS fused FROM wide, b)
+, r AS (SELECT *, rank() OVER (PARTITION BY customer_id ORDER BY fused DESC)
+                  + (count(*) OVER (PARTITION BY customer_id, fused) - 1) / 2.0 AS fused_rank FROM f)
+SELECT customer_id, article_id, orderhistory_1, itemcf_1, timehistory_1, fused, fused_rank FROM r WHERE fused_rank <= 50
+"""
