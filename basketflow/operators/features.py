@@ -218,7 +218,7 @@ def sale_velocity(purchases: DataFrame, articles: DataFrame, weeks: int = FEATUR
     """Lifetime daily sales of article and product (both over the article's age), and week and two-week comparisons.
 
     ``p_daily`` divides by the article's age and ``p_week_above_full`` subtracts
-    the article total, as the original feature set defines them.
+    the article total, by definition of these two features.
     """
     grid = feature_grid(purchases, "article_id", weeks)
     age = item_age(purchases, "article_id", weeks, grid)

@@ -110,10 +110,10 @@ def fit_lambda_ranker(train: DataFrame, valid: DataFrame, feature_cols: Sequence
 def save_trees(spark: SparkSession, trees, path: str, features: Sequence[str], fills: dict, learning_rate: float,
                categorical: Sequence[str] = (), history: Sequence[float] = ()) -> None:
     for i, t in enumerate(trees):
-        t.write().overwrite().save(f"{path.rstrip('/')}/tree_{i:04d}")
+        t.write().save(f"{path.rstrip('/')}/tree_{i:04d}")
     meta = {"features": list(features), "categorical": list(categorical), "fills": fills, "learning_rate": learning_rate,
             "n_trees": len(trees), "validation_ndcg": list(history), "kind": "LambdaRankTrees"}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path.rstrip('/')}/meta")
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").text(f"{path.rstrip('/')}/meta")
 
 
 def load_trees(spark: SparkSession, path: str):

@@ -86,10 +86,10 @@ META_FILE = "basketflow_model.json"
 def save_model(spark: SparkSession, model, path: str, features: Sequence[str], categorical: Sequence[str] = (),
                extra: dict | None = None) -> None:
     """Save the fitted model and, beside it, the ordered feature list and categorical subset."""
-    model.write().overwrite().save(f"{path.rstrip('/')}/model")
+    model.write().save(f"{path.rstrip('/')}/model")
     meta = {"features": list(features), "categorical": list(categorical), "kind": type(model).__name__}
     meta.update(extra or {})
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").text(
         f"{path.rstrip('/')}/meta")
 
 

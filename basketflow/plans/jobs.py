@@ -646,7 +646,7 @@ def neural_scorer(spark: SparkSession, folder: str) -> DataFrame:
     model, scaler, fills, hist = ranking.fit_neural_scorer(table, feats)
     ws = store.new_workspace(spark, "neural")
     ranking.save_model(spark, model, f"{ws}/model", feats, training.CATEGORICAL, {"fills": fills, "validation_auc": hist})
-    scaler.write().overwrite().save(f"{ws}/scaler")
+    scaler.write().save(f"{ws}/scaler")
     valid = ranking.to_vectors(table.filter(F.col("is_valid")), feats, fills, "raw")
     scored = ranking.probability_of_one(model.transform(scaler.transform(valid)))
     return scored.select("customer_id", "article_id", F.col("score").alias("probability"))

@@ -47,10 +47,10 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 # ---------------------------------------------------------------- datasets
 
 def save_dataset(tables: Mapping[str, DataFrame], root: str, name: str) -> str:
-    """Write each table as Parquet under ``root/name/<table>`` (parent folders are created)."""
+    """Write each table as Parquet under ``root/name/<table>`` (parent folders are created; existing tables are kept)."""
     base = f"{root.rstrip('/')}/{name}"
     for t, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{base}/{t}")
+        df.write.mode("errorifexists").parquet(f"{base}/{t}")
     return base
 
 
@@ -144,7 +144,7 @@ def load_or_build_embeddings(spark: SparkSession, article_vectors: DataFrame, cu
 
 def write_submission(predictions: DataFrame, path: str) -> None:
     """CSV parts with header ``customer_id,prediction``; empty predictions are written as empty strings."""
-    (predictions.select("customer_id", "prediction").write.mode("overwrite").option("header", True)
+    (predictions.select("customer_id", "prediction").write.mode("errorifexists").option("header", True)
      .option("emptyValue", "").csv(path))
 
 
