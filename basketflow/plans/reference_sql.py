@@ -780,3 +780,21 @@ MINMAX_FUSION = PIVOT_RULE_SCORES.replace("SELECT customer_id, article_id,\n
                   + (count(*) OVER (PARTITION BY customer_id, fused) - 1) / 2.0 AS fused_rank FROM f)
 SELECT customer_id, article_id, orderhistory_1, itemcf_1, timehistory_1, fused, fused_rank FROM r WHERE fused_rank <= 50
 """
+
+GROUP_ITEM_CF = PURCHASES + """
+, gh AS (SELECT h.*, g.age_bin FROM history h JOIN age_groups g USING (customer_id) WHERE g.age_bin IS NOT NULL)
+, seq AS (SELECT customer_id, age_bin, article_id, row_number() OVER (PARTITION BY customer_id ORDER BY t_dat, _row) AS pos,
+                 count(*) OVER (PARTITION BY customer_id) AS L FROM gh)
+, sim_all AS (
+    SELECT a.age_bin, a.article_id, b.article_id AS neighbour_id,
+           sum((CASE WHEN b.pos > a.pos THEN 1.0 ELSE 0.9 END) * pow(0.7, abs(b.pos - a.pos) - 1) / ln(1 + a.L)) AS weight
+    FROM seq a JOIN seq b ON a.customer_id = b.customer_id AND a.pos <> b.pos
+    WHERE a.pos < a.L GROUP BY 1, 2, 3)
+, sim AS (
+    SELECT age_bin, article_id, neighbour_id, weight FROM (
+        SELECT *, row_number() OVER (PARTITION BY age_bin, article_id ORDER BY weight DESC, neighbour_id) AS rn,
+               count(*) OVER (PARTITION BY age_bin, article_id) AS nb FROM sim_all) WHERE nb >= 5 AND rn <= 20)
+SELECT t.customer_id, sim.neighbour_id AS article_id, 'UGItemCF_1' AS method, sim.weight AS score
+FROM gh t JOIN sim ON sim.age_bin = t.age_bin AND sim.article_id = t.article_id
+WHERE t.t_dat > (SELECT max(t_dat) FROM history) - INTERVAL 7 DAY
+"""

@@ -16,7 +16,7 @@ ORACLE_JOBS = [
     "embedding_table", "ingest_transactions", "preprocess_dataset", "purchase_sequences", "item_vectors",
     "user_vectors", "product_vectors", "tfidf", "embedding_similarity", "item_similarity", "item_cf",
     "generate_candidates", "pivot_rule_scores", "train_valid_split", "drop_negative_groups",
-    "minmax_fusion",
+    "minmax_fusion", "group_item_cf",
 ]
 
 
