@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pyspark.sql import SparkSession
 
 
@@ -27,29 +24,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "baske
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster ``spark.checkpoint.dir`` names a folder every executor can
-    reach; it is used as is. Only when it is unset (local runs and tests) a
-    fresh folder under the system temporary directory is taken and set.
+    On a cluster ``spark.checkpoint.dir`` names a folder that every executor
+    can reach, and it is used as is. Where it is unset, a folder below the
+    warehouse serves, which executors share too.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    folder = tempfile.mkdtemp(prefix="basketflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return folder
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new folder below the checkpoint folder for intermediate tables."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, name)
-    return path
-
-
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from the written copy (cuts the lineage)."""
     checkpoint_dir(df.sparkSession)
