@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -11,8 +12,9 @@ import numpy as np
 #: White space as the tokenizers' split patterns see it, by code point.
 _SPACE_POINTS = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _SPACES = "".join(map(chr, _SPACE_POINTS))
-#: A word with the white space before it. No token of the supported vocabularies crosses the end of such a piece.
-_PIECE = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
+#: A word with the white space before it; a mark after letters starts a piece of its own.
+#: No token of the supported vocabularies crosses the end of such a piece.
+_PIECE = re.compile(rf"[{_SPACES}]*+[^\W\d_]++(?=[.,;:!?])|[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 REMEMBERED = 600_000
 CHUNK_CHARS = 1 << 18
 _encoders: dict[str, WordEncoder] = {}
@@ -48,22 +50,25 @@ class WordEncoder:
                 chunk, size = [], 0
         yield chunk
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) + len(pieces) > REMEMBERED:
-            self.known.clear()
-        new = list(pieces)
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+    def _learn(self, pieces: set[str]) -> dict[str, bytes]:
+        """Encodes new pieces and remembers them while there is room; frequent ones come early."""
+        words = list(pieces)
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        learned = {piece: array("I", found.ids).tobytes() for piece, found in zip(words, encoded)}
+        if len(self.known) < REMEMBERED:
+            self.known.update(learned)
+        return learned
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text as little-endian unsigned 32-bit numbers; none for null."""
         for text in texts:
             parts = []
             for pieces in self._chunks(text or ""):
-                new = {piece for piece in pieces if piece not in self.known}
-                if new:
-                    self._learn(new.union(pieces) if len(self.known) + len(new) > REMEMBERED else new)
-                parts += map(self.known.__getitem__, pieces)
+                found = list(map(self.known.get, pieces))
+                if None in found:
+                    learned = self._learn({piece for piece, ids in zip(pieces, found) if ids is None})
+                    found = [learned[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
+                parts += found
             yield np.frombuffer(b"".join(parts), "<u4")
 
 
