@@ -9,8 +9,8 @@ similarity of at least ``MIN_PERCENT`` are linked. No link between groups is los
    are similar form groups.
 3. The token-group matrix holds, for each token, the groups with a member that has
    it early in its token order. Two similar sets share such a token, and its rank
-   bounds their overlap. A document is compared with the members of a group only if
-   the bound lets them qualify.
+   bounds their overlap. Only groups whose bound lets them qualify are opened: first
+   a few delegates are compared, then, if none is similar, all members.
 
 Tokens that many groups have come last in the order, so boilerplate brings few
 documents together. The order decides how much is compared, never what is linked.
@@ -35,6 +35,7 @@ from basketflow.llm.text_arrays import FOLD_ASCII, byte_rows, mix, window_hashes
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 LEADERS = 4
+DELEGATES = 8
 #: Share of the groups on which common tokens are counted, and the count that makes a token common.
 COUNTED_SHARE = 16
 COMMON_COUNT = 4
@@ -168,8 +169,8 @@ def early_tokens(texts: DataFrame, common: Callable[[], np.ndarray]) -> DataFram
     return texts.select("doc_id", "text").mapInArrow(emit, f"token long, doc_id {kind}, n int, reach int")
 
 
-def open_groups(tokens: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs of documents of different groups that may be similar.
+def qualified_groups(tokens: DataFrame, members: DataFrame) -> DataFrame:
+    """Documents (a, n) and the other groups in which a similar document may be.
 
     ``tokens`` has the early tokens that several documents share, ``members`` the
     group of each document. Of two groups, the members of the smaller one ask.
@@ -178,11 +179,24 @@ def open_groups(tokens: DataFrame, members: DataFrame) -> DataFrame:
     matrix = placed.groupBy("token", "group_id", "group_size").agg(F.max("reach").alias("far"), F.min("n").alias("least"))
     groups = matrix.select("token", F.col("group_id").alias("other"), F.col("group_size").alias("other_size"), "far", "least")
     smaller = (F.col("group_size") < F.col("other_size")) | ((F.col("group_size") == F.col("other_size")) & (F.col("group_id") > F.col("other")))
-    qualified = placed.join(groups, "token").filter(smaller & (F.col("far") >= 4 * F.col("n")) & (F.col("reach") >= 4 * F.col("least")))
-    opened = qualified.select("doc_id", "n", "other").distinct()
-    inside = members.select(F.col("doc_id").alias("b"), F.col("group_id").alias("other"), F.col("n_shingles").alias("m"))
+    found = placed.join(groups, "token").filter(smaller & (F.col("far") >= 4 * F.col("n")) & (F.col("reach") >= 4 * F.col("least")))
+    return found.select(F.col("doc_id").alias("a"), "n", "other", "other_size").distinct()
+
+
+def delegates(members: DataFrame) -> DataFrame:
+    """Up to DELEGATES members (b, m) of each group: all of a small one."""
+    member = F.struct(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"))
+    ranked = [F.min_by(member, F.xxhash64(F.lit(k), "doc_id")).alias(f"_{k}") for k in range(DELEGATES)]
+    large = members.filter(F.col("group_size") > DELEGATES).groupBy("group_id").agg(*ranked)
+    chosen = large.select("group_id", F.explode(F.array_distinct(F.array(*(f"_{k}" for k in range(DELEGATES))))).alias("_d")).select("group_id", "_d.b", "_d.m")
+    small = members.filter(F.col("group_size") <= DELEGATES).select("group_id", F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"))
+    return chosen.union(small)
+
+
+def _pairs(asking: DataFrame, inside: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the asking documents and those of the groups they ask, where the sizes allow similarity."""
     sizes_fit = 100 * F.least("n", "m") >= MIN_PERCENT * F.greatest("n", "m")
-    return opened.join(inside, "other").filter(sizes_fit).select(F.col("doc_id").alias("a"), "b")
+    return asking.join(inside.withColumnRenamed("group_id", "other"), "other").filter(sizes_fit).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -205,9 +219,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     common = spark.sparkContext.broadcast(common_tokens(texts_of(docs, counted.select("doc_id"))))
     tokens = early_tokens(texts_of(docs, members.select("doc_id")), lambda: common.value)
     tokens = tokens.withColumn("_n", F.expr("count(*) OVER (PARTITION BY token)")).filter("_n > 1").drop("_n")
-    more = similar(stored(open_groups(stored(tokens, "tokens"), members), "pairs"), docs)
-
-    final = components(links.union(more)).withColumnRenamed("component_id", "_component")
+    asking = stored(qualified_groups(stored(tokens, "tokens"), members), "asking")
+
+    # Most links with a large group show up among a few of its members; only then is the rest of it opened.
+    links = links.union(similar(stored(_pairs(asking, delegates(members)), "pairs"), docs))
+    joined = stored(components(links), "joined")
+    own, theirs = joined.toDF("_a", "_own"), joined.toDF("_other", "_theirs")
+    apart = asking.filter(F.col("other_size") > DELEGATES).join(own, F.col("a") == F.col("_a"), "left").join(theirs, F.col("other") == F.col("_other"), "left")
+    apart = apart.filter(~F.col("_own").eqNullSafe(F.col("_theirs")))
+    inside = members.select("group_id", F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"))
+    links = links.union(similar(stored(_pairs(apart, inside), "pairs"), docs))
+
+    final = components(links).withColumnRenamed("component_id", "_component")
     classes = classes.drop("minima").join(final, F.col("first") == F.col("id"), "left").select(*(F.col(c).alias(f"_{c}") for c in checksum), "first", "_component")
     same = [F.col(c) == F.col(f"_{c}") for c in checksum]
     return found.join(classes, same, "left").select("doc_id", "n_shingles", F.coalesce("_component", "first", "doc_id").alias("component_id"))
