@@ -115,8 +115,9 @@ def fit_weights(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         counts[:, row["bucket"]] = row["n_good"], row["n_all"]
     if not counts[0].sum():
         return np.zeros(BUCKETS, np.float32)
-    good, everything = (counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * BUCKETS)
-    return np.log(good / everything).astype(np.float32)
+    good, everything = counts
+    expected = everything * (good.sum() / everything.sum())
+    return np.log((good + 1) / (expected + 1)).astype(np.float32)  # near 0 for buckets that are rare in both
 
 
 def measure(text: Column, weights: np.ndarray) -> Column:

@@ -92,12 +92,14 @@ def fit(strings: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[0][seen]), pa.array(total[1][seen])], ["pair", "ordinary", "random"])
 
-    counts = np.ones((2, _STATES * _STATES))
+    counts = np.zeros((2, _STATES * _STATES))
     parts = strings.select("value", "is_random").mapInArrow(count, "pair long, ordinary long, random long")
     for row in parts.groupBy("pair").agg(F.sum("ordinary").alias("ordinary"), F.sum("random").alias("random")).collect():
         counts[:, row["pair"]] += row["ordinary"], row["random"]
     counts = counts.reshape(2, _STATES, _STATES)[:, :, 1:]
-    counts[1] += 4.0  # few random strings are known, so their model leans to uniform
+    usual = counts[0].sum(axis=0) + 0.5
+    counts[0] += len(ALPHABET) * usual / usual.sum()  # after rare characters, ordinary ones follow as often as anywhere
+    counts[1] += 5.0  # few random strings are known, so their model leans to uniform
     ordinary, random = np.log(counts / counts.sum(axis=2, keepdims=True))
     table = np.zeros((_STATES, _STATES))
     table[:, 1:] = random - ordinary
