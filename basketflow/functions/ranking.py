@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.session import materialize
+
 
 def _cols(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -59,18 +61,18 @@ def global_positions(df: DataFrame, order: Sequence[str], weight: str | None = N
     ``order`` must be a total order (unique keys). Rows are range-partitioned on
     ``order``; each range partition computes a running total in a window keyed
     by its partition id, and adds the totals of all earlier partitions (a table
-    with one row per partition), so no single task sees all rows. The range
-    exchange is shared by both branches of the plan, which keeps partition ids
-    consistent.
+    with one row per partition), so no single task sees all rows. The
+    rows are stored with their partition ids first: range boundaries come from a
+    sample, so two branches of a plan could otherwise disagree on them.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     amount = F.col(weight) if weight else F.lit(1)
     w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranked_local = ranged.withColumn("_local", F.coalesce(F.sum(amount).over(w), F.lit(0)).cast("long"))
+    local = ranged.withColumn("_local", F.coalesce(F.sum(amount).over(w), F.lit(0)).cast("long"))
     offsets = _offsets_by_partition(ranged, weight)
-    return (ranked_local.join(F.broadcast(offsets), "_pid", "left")
+    return (local.join(F.broadcast(offsets), "_pid", "left")
             .withColumn("_before", F.col("_local") + F.coalesce(F.col("_off"), F.lit(0)))
             .drop("_pid", "_local", "_off"))
 

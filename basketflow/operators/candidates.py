@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.ranking import average_rank, global_average_rank, top_n
@@ -200,7 +200,8 @@ def merge_candidates(frames: Sequence[DataFrame], keep: str = "best_score", keep
     if keep not in ("best_score", "sum_scores"):
         raise ValueError(f"unknown merge mode {keep!r}")
     if not frames:
-        raise ValueError("no candidate frames")
+        empty = empty_merged(SparkSession.active())
+        return empty if keep_methods else empty.drop("source_methods")
     u = _indexed(frames)
     methods = F.transform(
         F.array_sort(F.array_distinct(F.collect_list(F.struct("_idx", "source_method")))), lambda s: s["source_method"])
@@ -229,12 +230,6 @@ def topk_per_user(candidates: DataFrame, k: int = 200, score_col: str = "source_
     return top_n(candidates, "customer_id", [F.col(score_col).desc(), F.col("article_id").asc()], k, rank_col)
 
 
-def add_source_rank(candidates: DataFrame, score_col: str = "source_score", group_col: str = "customer_id",
-                    ascending: bool = False, rank_col: str = "source_rank") -> DataFrame:
-    o = F.col(score_col).asc() if ascending else F.col(score_col).desc()
-    return top_n(candidates, group_col, [o, F.col("article_id").asc()], None, rank_col)
-
-
 def generate_candidates(rule_rows: Sequence[DataFrame], keep: str = "sum_scores", per_rule: int = 200,
                         total: int = 500, targets: DataFrame | None = None) -> DataFrame:
     """Standardise each rule, keep its top ``per_rule`` per customer, merge, keep the top ``total`` with ranks.

@@ -128,7 +128,7 @@ def score_with(model, meta: dict, table: DataFrame) -> DataFrame:
 
 def fit_gbt_classifier(train_valid: DataFrame, feature_cols: Sequence[str], max_iter: int = 500, step: float = 0.05,
                        depth: int = 7, subsample: float = 0.9, feature_fraction: float = 0.9, seed: int = 42,
-                       validation_tol: float = 0.01):
+                       validation_tol: float = 0.0):
     """MLlib boosted trees on log loss; training stops when the validation loss stops improving.
 
     ``train_valid`` carries ``is_valid``; null fills are fitted on training rows.

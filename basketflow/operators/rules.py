@@ -36,10 +36,6 @@ def _rule_output(df: DataFrame, method: str) -> DataFrame:
                      F.col("score").cast("double").alias("score"))
 
 
-def empty_rule(spark) -> DataFrame:
-    return spark.createDataFrame([], "customer_id string, article_id string, method string, score double")
-
-
 # ---------------------------------------------------------------- fan-out
 
 def fan_out_global(items: DataFrame, targets: DataFrame, method: str) -> DataFrame:

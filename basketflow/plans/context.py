@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.dates import ANCHOR_DATE, TRAIN_END, VALID_END
 from basketflow.functions.ids import pad_article_id
 from basketflow.operators import prepare
+from basketflow.session import materialize
 from basketflow.sources.purchases import before, between, clean_purchases
 from basketflow.sources.tables import RetailTables
 
@@ -17,12 +18,17 @@ from basketflow.sources.tables import RetailTables
 class Dataset:
     """One dataset folder with the cuts used by the weekly jobs.
 
+    With ``keep`` the log is cleaned once and stored by date, and everything reads
+    that copy: date cuts then skip the files of other days. Jobs that scan the log
+    several times ask for it.
+
     ``train_end`` is the start of the label week (history is strictly before
     it) and ``valid_end`` its exclusive end.
     """
 
     def __init__(self, spark: SparkSession, folder: str, anchor: str = ANCHOR_DATE,
-                 train_end: str = TRAIN_END, valid_end: str = VALID_END):
+                 train_end: str = TRAIN_END, valid_end: str = VALID_END, keep: bool = False):
+        self.keep = keep
         self.spark = spark
         self.folder = folder
         self.tables = RetailTables(spark, folder)
@@ -32,7 +38,8 @@ class Dataset:
 
     @cached_property
     def purchases(self) -> DataFrame:
-        return clean_purchases(self.tables.transactions, self.anchor)
+        clean = clean_purchases(self.tables.transactions, self.anchor)
+        return materialize(clean.repartitionByRange("t_dat", "_row").sortWithinPartitions("t_dat", "_row")) if self.keep else clean
 
     @cached_property
     def history(self) -> DataFrame:

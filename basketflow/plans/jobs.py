@@ -22,7 +22,7 @@ def order_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_history_decay(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.order_history_decay(Dataset(spark, folder).history)
+    return rules.order_history_decay(Dataset(spark, folder, keep=True).history)
 
 
 def item_pair(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,16 +34,16 @@ def item_pool(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_similarity(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.item_similarity(Dataset(spark, folder).history)
+    return rules.item_similarity(Dataset(spark, folder, keep=True).history)
 
 
 def item_cf(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     return rules.item_cf(d.history, _trailing_window(d.history, 7))
 
 
 def group_item_cf(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     return rules.group_item_cf(d.history, _trailing_window(d.history, 7), d.age_groups)
 
 
@@ -88,7 +88,9 @@ def week_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Label lists of the label week; the history before it is stored in a workspace folder."""
     d = Dataset(spark, folder)
+    d.history.write.parquet(f"{store.new_workspace(spark, 'split')}/history")
     return prepare.label_lists(d.purchases, d.train_end, d.valid_end)
 
 
@@ -152,7 +154,7 @@ def _decay_and_popular(d: Dataset) -> DataFrame:
 
 
 def quantile_normalize(spark: SparkSession, folder: str) -> DataFrame:
-    return candidates.quantile_normalize(_decay_and_popular(Dataset(spark, folder)))
+    return candidates.quantile_normalize(_decay_and_popular(Dataset(spark, folder, keep=True)))
 
 
 def minmax_normalize(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +162,7 @@ def minmax_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exclude_items(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     normalised = candidates.quantile_normalize(_decay_and_popular(d))
     return candidates.exclude_items(normalised, [rules.out_of_stock(d.history)])
 
@@ -171,28 +173,28 @@ def positive_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def positive_rate_gate(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     return candidates.positive_rate_gate(candidates._union(standard_rule_rows(d)), d.label_pairs, 0.01)
 
 
 def collect_rules(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     return candidates.collect_rules(standard_rule_rows(d), d.label_pairs, [rules.out_of_stock(d.history)], 0.01)
 
 
 def candidate_lists(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     collected = candidates.collect_rules(standard_rule_rows(d), d.label_pairs, [rules.out_of_stock(d.history)], 0.01)
     return candidates.candidate_lists(collected, d.targets, STANDARD_METHODS)
 
 
 def merge_best_score(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     return candidates.merge_candidates([candidates.standardize_candidates(r) for r in standard_rule_rows(d)], "best_score")
 
 
 def merge_sum_scores(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     return candidates.merge_candidates([candidates.standardize_candidates(r) for r in standard_rule_rows(d)], "sum_scores")
 
 
@@ -202,7 +204,7 @@ def topk_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     h = d.history
     return candidates.generate_candidates([rules.order_history(h), rules.item_pair(h), rules.popular_decay(h, d.targets)])
 
@@ -211,7 +213,7 @@ PIVOT_METHODS = ["OrderHistory_1", "ItemCF_1", "TimeHistory_1"]
 
 
 def pivot_rule_scores(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     h = d.history
     rows = (rules.order_history(h).unionByName(rules.item_cf(h, _trailing_window(h, 7)))
             .unionByName(rules.popular(_trailing_window(h, 7), d.targets)))
@@ -290,17 +292,17 @@ def item_age(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sale_ratios(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     return features.sale_ratios(d.purchases, d.articles)
 
 
 def sale_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     return features.sale_velocity(d.purchases, d.articles)
 
 
 def category_sales(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     return features.category_sales(d.purchases, d.articles)
 
 
@@ -336,11 +338,16 @@ def sanitize_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_below_min(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill values fitted on weeks 2..6 of the velocity table, applied to week 1."""
+    """Fill values fitted on weeks 2..6 of the velocity table, stored, and applied to week 1.
+
+    The stored table names each column that has a fill.
+    """
     d = Dataset(spark, folder)
     table = features.sale_velocity(d.purchases, d.articles)
     fills = features.fit_fill_values(table.filter(F.col("week").between(2, 6)), features.VELOCITY_COLUMNS)
-    values = {r["column"]: r["fill"] for r in fills.collect()}
+    path = f"{store.new_workspace(spark, 'fills')}/fill_values"
+    fills.write.parquet(path)
+    values = {r["column"]: r["fill"] for r in spark.read.parquet(path).collect()}
     return features.apply_fill_values(table.filter(F.col("week") == 1), values)
 
 
@@ -380,11 +387,10 @@ def embedding_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest twice into one folder; the second run replaces the first, so the rows are not doubled."""
+    """Ingest the log into a clean table by week and read it back."""
     d = Dataset(spark, folder)
     out = store.new_workspace(spark, "ingest")
     src = f"{folder.rstrip('/')}/transactions_train.parquet"
-    _ingest.ingest_transactions(spark, src, d.customers, d.tables.articles, out)
     clean, _ = _ingest.ingest_transactions(spark, src, d.customers, d.tables.articles, out)
     return _ingest.read_ingested(spark, clean)
 
@@ -475,7 +481,12 @@ from basketflow.plans import training  # noqa: E402
 
 
 def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
-    return training.train_valid_table(Dataset(spark, folder))
+    """The labelled weekly tables; each part's positive rate is stored beside them."""
+    ws = store.new_workspace(spark, "train-valid")
+    training.train_valid_table(Dataset(spark, folder, keep=True)).write.parquet(f"{ws}/table")
+    table = spark.read.parquet(f"{ws}/table")
+    ranking.positive_rates(table).write.parquet(f"{ws}/positive_rates")
+    return table
 
 
 def drop_negative_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -549,7 +560,7 @@ def als(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_als(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     from basketflow.session import checkpoint_dir
 
     checkpoint_dir(spark)
@@ -579,7 +590,7 @@ from basketflow.plans import recall as _recall  # noqa: E402
 
 def recall_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Default recall for the validation week; the candidate table is written as Parquet and read back."""
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     cands = _recall.recall_candidates(d.history, d.targets, d.customers, d.articles, d.purchases)
     path = f"{store.new_workspace(spark, 'recall')}/candidates"
     cands.write.parquet(path)
@@ -612,7 +623,7 @@ def build_week_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 def small_recall_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Week 1 gated by its labels; the test week 0 reuses week 1's cuts. The wide tables are stacked."""
-    d = Dataset(spark, folder)
+    d = Dataset(spark, folder, keep=True)
     w1, cuts = _backtest.small_recall_week(d, 1)
     path = f"{store.new_workspace(spark, 'small-recall')}/cuts"
     cuts.write.parquet(path)
@@ -621,15 +632,15 @@ def small_recall_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def large_recall_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    return _backtest.large_recall_week(Dataset(spark, folder), 1)
+    return _backtest.large_recall_week(Dataset(spark, folder, keep=True), 1)
 
 
 def weekly_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    return _backtest.weekly_backtest(spark, Dataset(spark, folder))
+    return _backtest.weekly_backtest(spark, Dataset(spark, folder, keep=True))
 
 
 def end_to_end_submission(spark: SparkSession, folder: str) -> DataFrame:
-    return _backtest.end_to_end_submission(spark, Dataset(spark, folder))
+    return _backtest.end_to_end_submission(spark, Dataset(spark, folder, keep=True))
 
 
 def neural_scorer(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,8 +43,12 @@ def train_valid_table(d: Dataset, weeks: Sequence[int] = TRAIN_WEEKS, candidate_
     return t.select("week", "customer_id", "article_id", "label", "is_valid")
 
 
-def with_features(d: Dataset, table: DataFrame) -> DataFrame:
-    """Add age, age bin, garment-type and index-group codes, and the article's popularity in the row's week."""
+def with_features(d: Dataset, table: DataFrame, popularity_lag: int = 1) -> DataFrame:
+    """Add age, age bin, garment-type and index-group codes, and the article's popularity.
+
+    The popularity is that of ``popularity_lag`` weeks before the row's week. With
+    a lag of 1 it only knows purchases before the label week starts.
+    """
     cust = d.customers.select("customer_id", F.col("age").cast("double").alias("age"),
                               prepare.age_bin_expr(F.col("age")).cast("double").alias("age_bin"))
     arts = d.articles.select("article_id", "product_type_no", "index_group_no")
@@ -52,7 +56,10 @@ def with_features(d: Dataset, table: DataFrame) -> DataFrame:
     gcode = ranking.category_code(d.articles, "index_group_no", "index_group_code")
     items = arts.join(tcode, "product_type_no", "left").join(gcode, "index_group_no", "left") \
         .select("article_id", "type_code", "index_group_code")
-    pop = features.popularity(d.purchases)
+    # With a lag, every article has a row: a grid of recent sales would tell which ones sell in the label week.
+    weeks = F.explode(F.sequence(F.lit(1), F.lit(features.FEATURE_WEEKS))).alias("week")
+    grid = d.purchases.select("article_id").distinct().select("article_id", weeks) if popularity_lag else None
+    pop = features.popularity(d.purchases, grid=grid).withColumn("week", (F.col("week") - popularity_lag).cast("int"))
     out = (table.join(cust, "customer_id", "left").join(items, "article_id", "left")
            .join(pop, ["article_id", "week"], "left")
            .withColumn("popularity", F.coalesce("popularity", F.lit(0.0))))
@@ -60,5 +67,6 @@ def with_features(d: Dataset, table: DataFrame) -> DataFrame:
 
 
 def feature_matrix(d: Dataset, table: DataFrame | None = None) -> DataFrame:
+    """The model input of an analysis after the fact: popularity counts the row's own week too."""
     t = table if table is not None else train_valid_table(d)
-    return with_features(d, t)
+    return with_features(d, t, popularity_lag=0)
