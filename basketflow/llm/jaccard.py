@@ -10,7 +10,8 @@ similarity of at least ``MIN_PERCENT`` are linked. No link between groups is los
 3. The token-group matrix holds, for each token, the groups with a member that has
    it early in its token order. Two similar sets share such a token, and its rank
    bounds their overlap. Only groups whose bound lets them qualify are opened: first
-   a few delegates are compared, then, if none is similar, all members.
+   a few delegates are compared, then, if none is similar and the union of the
+   group's tokens covers enough of the document, all members.
 
 Tokens that many groups have come last in the order, so boilerplate brings few
 documents together. The order decides how much is compared, never what is linked.
@@ -117,15 +118,23 @@ def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(both.mapInArrow(check, f"a {kind}, b {kind}"), "similar")
 
 
-def common_tokens(texts: DataFrame) -> np.ndarray:
-    """A bit map of the tokens that occur in many of ``texts``, by their lowest bits."""
+def set_tokens(texts: DataFrame) -> DataFrame:
+    """All tokens of the documents' sets, one row each."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for data in byte_rows(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([_signed(shingle_set(data))], ["token"])
+            for row, data in enumerate(byte_rows(batch.column(1))):
+                found = shingle_set(data)
+                ids = batch.column(0).take(pa.array(np.full(len(found), row)))
+                yield pa.RecordBatch.from_arrays([_signed(found), ids], ["token", "doc_id"])
+
+    return texts.select("doc_id", "text").mapInArrow(tokens, f"token long, doc_id {kind}")
+
 
-    found = texts.select("text").mapInArrow(tokens, "token long").groupBy("token").count().filter(F.col("count") >= COMMON_COUNT)
+def common_tokens(texts: DataFrame) -> np.ndarray:
+    """A bit map of the tokens that occur in many of ``texts``, by their lowest bits."""
+    found = set_tokens(texts).groupBy("token").count().filter(F.col("count") >= COMMON_COUNT)
     bit = F.pmod("token", F.lit(MAP_BITS)) + 1  # Spark's bitmaps count from 1
     rows = found.groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     bits = np.zeros(MAP_BITS // 8, np.uint8)
@@ -193,6 +202,18 @@ def delegates(members: DataFrame) -> DataFrame:
     return chosen.union(small)
 
 
+def overlapping(asking: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``asking`` whose document shares enough tokens with all members of the group together.
+
+    No member can share more than the group's token union does.
+    """
+    asked = members.join(asking.select(F.col("other").alias("group_id")).distinct(), "group_id").select("doc_id", "group_id")
+    union = set_tokens(texts_of(docs, asked.select("doc_id"))).join(asked, "doc_id").select("token", F.col("group_id").alias("other")).distinct()
+    own = set_tokens(texts_of(docs, asking.select("a").distinct())).withColumnRenamed("doc_id", "a").join(asking, "a")
+    shared = own.join(union, ["token", "other"]).groupBy("a", "n", "other").count()
+    return shared.filter(100 * F.col("count") >= MIN_PERCENT * F.col("n")).select("a", "n", "other")
+
+
 def _pairs(asking: DataFrame, inside: DataFrame) -> DataFrame:
     """Pairs (a, b) of the asking documents and those of the groups they ask, where the sizes allow similarity."""
     sizes_fit = 100 * F.least("n", "m") >= MIN_PERCENT * F.greatest("n", "m")
@@ -226,7 +247,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     joined = stored(components(links), "joined")
     own, theirs = joined.toDF("_a", "_own"), joined.toDF("_other", "_theirs")
     apart = asking.filter(F.col("other_size") > DELEGATES).join(own, F.col("a") == F.col("_a"), "left").join(theirs, F.col("other") == F.col("_other"), "left")
-    apart = apart.filter(~F.col("_own").eqNullSafe(F.col("_theirs")))
+    apart = stored(apart.filter(F.col("_own").isNull() | ~F.col("_own").eqNullSafe(F.col("_theirs"))).select("a", "n", "other"), "apart")
+    apart = overlapping(apart, members, docs)
     inside = members.select("group_id", F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"))
     links = links.union(similar(stored(_pairs(apart, inside), "pairs"), docs))
 
