@@ -13,6 +13,9 @@ Unigram models bring log probabilities. Byte-pair models only rank their pieces;
 by Zipf's law the log probability of a piece is taken as minus the log of its
 rank. Characters without a piece become byte pieces. Null and empty texts have no
 pieces and score 0. Equal scores keep the order in which the search finds them.
+
+New words are collected over many texts. Their pieces are found by 64-bit hashes, and
+the forward pass moves through all of them at once, one character at a time.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +34,61 @@ from pyspark.sql import functions as F
 SPACE = chr(0x2581)
 N_BEST = 4
 REMEMBERED = 400_000
+#: Texts are collected up to so many characters before their new words are searched, and words likewise.
+GROUP_CHARS = 1 << 20
+SEARCH_CHARS = 1 << 18
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 _models: dict[str, PieceModel] = {}
 
+_STEP = 0x9E3779B97F4A7C15
+_SLOT_BITS = 20
+
+#: The ids of a word's best segmentation, its score, and what the second best loses against it.
+Word = tuple[bytes, float, float]
+
 _RESULT = (
     "ids binary, n_pieces long, score double, "
     "alternatives array<struct<score: double, edits: array<struct<start: long, removed: long, ids: binary>>>>"
 )
 
 
+def _groups(values: Iterable[str], chars: int) -> Iterator[list[str]]:
+    """Lists of values with about ``chars`` characters."""
+    group: list[str] = []
+    size = 0
+    for value in values:
+        group.append(value)
+        size += len(value)
+        if size >= chars:
+            yield group
+            group, size = [], 0
+    yield group
+
+
+def _best_totals(nodes: int, source: np.ndarray, target: np.ndarray, step: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best score of a path to each node, and the arc that it ends with; the first one if several are equal.
+
+    ``step`` is the distance of an arc's target from where the paths of its lattice begin.
+    """
+    order = np.lexsort((target, step))
+    source, target, score = source[order], target[order], score[order]
+    first = np.flatnonzero(np.diff(target, prepend=-1))  # arcs with one target lie together
+    counts = np.diff(first, append=len(target))
+    totals, last = np.zeros(nodes), np.full(nodes, -1)
+    bounds = np.searchsorted(step[order[first]], np.arange(1, step.max() + 2)).tolist()
+    for begin, end in zip(bounds[:-1], bounds[1:]):
+        if begin == end:
+            continue
+        arcs = slice(first[begin], first[end - 1] + counts[end - 1])
+        found = totals[source[arcs]] + score[arcs]
+        best = np.maximum.reduceat(found, first[begin:end] - arcs.start)
+        totals[target[first[begin:end]]] = best
+        hits = np.flatnonzero(found == np.repeat(best, counts[begin:end]))[::-1] + arcs.start
+        last[target[hits]] = order[hits]
+    return totals, last
+
+
 class PieceModel:
     """Pieces and scores of a model file, and the words segmented so far."""
 
@@ -61,76 +111,148 @@ class PieceModel:
             if model.is_byte(i):
                 value = int(_BYTE.fullmatch(model.id_to_piece(i))[1], 16)
                 self.bytes[value], self.text[i] = i, bytes([value])
-        self.longest = max(map(len, self.pieces))
         self.byte_score = min(score for _, score in self.pieces.values()) - 10
-        self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.longest = max(map(len, self.pieces))
+        self.scores = np.zeros(size)
+        hashes = []
+        for piece, (number, score) in self.pieces.items():
+            self.scores[number] = score
+            value = 0
+            for letter in piece:
+                value = (value + ord(letter)) * _STEP % 2**64
+            hashes.append((value, number))
+        self.hashes, self.numbers = np.array(sorted(hashes), np.uint64).T.copy()
+        self.numbers = self.numbers.astype(np.int64)
+        self.slots = np.zeros(1 << _SLOT_BITS, bool)  # most strings that are no piece are told by these alone
+        self.slots[self.hashes >> np.uint64(64 - _SLOT_BITS)] = True
+        self.known: dict[str, Word] = {}
 
     def _arcs(self, word: str) -> list[tuple[int, int, float, tuple[int, ...]]]:
-        """The pieces of the lattice as (start, end, score, ids), ordered by end."""
-        arcs, find, longest = [], self.pieces.get, self.longest
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - longest), end):
-                if piece := find(word[start:end]):
+        """The pieces of one word's lattice as (start, end, score, ids)."""
+        arcs = []
+        for start in range(len(word)):
+            for end in range(start + 1, min(start + self.longest, len(word)) + 1):
+                if piece := self.pieces.get(word[start:end]):
                     arcs.append((start, end, piece[1], (piece[0],)))
-            if word[end - 1] not in self.pieces:
-                raw = (" " if word[end - 1] == SPACE else word[end - 1]).encode()
-                arcs.append((end - 1, end, self.byte_score * len(raw), tuple(self.bytes[b] for b in raw)))
+        for start, letter in enumerate(word):
+            if letter not in self.pieces:
+                raw = letter.replace(SPACE, " ").encode()
+                arcs.append((start, start + 1, self.byte_score * len(raw), tuple(self.bytes[b] for b in raw)))
         return arcs
 
-    def _search(self, word: str) -> tuple[bytes, float, float]:
-        """The best segmentation of a word, its score, and what the second best loses against it."""
-        arcs = self._arcs(word)
-        size = len(word) + 1
-        forward, last = [0.0] + [-math.inf] * (size - 1), [None] * size
-        for arc in arcs:
-            total = forward[arc[0]] + arc[2]
-            if total > forward[arc[1]]:
-                forward[arc[1]], last[arc[1]] = total, arc
-        path, end = [], size - 1
-        while end:
-            path.append(last[end])
-            end = last[end][0]
-        backward, second, chosen = [-math.inf] * (size - 1) + [0.0], -math.inf, set(map(id, path))
-        for arc in reversed(arcs):
-            rest = arc[2] + backward[arc[1]]
-            if rest > backward[arc[0]]:
-                backward[arc[0]] = rest
-            if forward[arc[0]] + rest > second and id(arc) not in chosen:
-                second = forward[arc[0]] + rest
-        ids = [number for arc in reversed(path) for number in arc[3]]
-        return np.array(ids, "<u4").tobytes(), forward[-1], forward[-1] - second
+    def _find(self, text: str, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pieces in a text as (start, length, id). ``stops`` has, by character, the end that no piece may cross."""
+        letters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+        start, hashes = np.arange(len(letters)), np.zeros(len(letters), np.uint64)
+        found = []
+        for length in range(1, self.longest + 1):
+            inside = start + length <= stops[start]
+            start, hashes = start[inside], hashes[inside]
+            hashes = (hashes + letters[start + length - 1]) * np.uint64(_STEP)
+            likely = np.flatnonzero(self.slots[hashes >> np.uint64(64 - _SLOT_BITS)])
+            place = np.minimum(np.searchsorted(self.hashes, hashes[likely]), len(self.hashes) - 1)
+            equal = self.hashes[place] == hashes[likely]
+            found.append((start[likely[equal]], np.full(np.count_nonzero(equal), length), self.numbers[place[equal]]))
+        starts, lengths, numbers = map(np.concatenate, zip(*found))
+        return starts, lengths, numbers
+
+    def _search(self, words: list[str]) -> dict[str, Word]:
+        """The best segmentations of words that are not empty.
+
+        The lattices lie one after another. Each has a node before every character and one at its end.
+        """
+        text = "".join(words)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        begins = np.cumsum(sizes) - sizes
+        word_of = np.repeat(np.arange(len(words)), sizes)  # by character
+
+        starts, lengths, numbers = self._find(text, np.repeat(begins + sizes, sizes))
+        ends = starts + lengths - 1
+        bare = np.ones(len(text), bool)
+        bare[ends[lengths == 1]] = False
+        bare = np.flatnonzero(bare)  # characters without a piece
+        raw = [text[k].replace(SPACE, " ").encode() for k in bare.tolist()]
+        raw_sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+
+        ends, lengths = np.concatenate((ends, bare)), np.concatenate((lengths, np.ones(len(bare), np.int64)))
+        numbers = np.concatenate((numbers, -1 - np.arange(len(bare))))  # negative: a place in raw
+        scores = np.concatenate((self.scores[numbers[: len(numbers) - len(bare)]], self.byte_score * raw_sizes))
+        order = np.lexsort((-lengths, ends))
+        ends, lengths, numbers, scores = ends[order], lengths[order], numbers[order], scores[order]
+        word = word_of[ends]
+        target = ends + 1 + word
+        source = target - lengths
+        head, tail = begins + np.arange(len(words)), begins + np.arange(len(words)) + sizes
+
+        nodes = len(text) + len(words)
+        forward, last = _best_totals(nodes, source, target, target - head[word], scores)
+        backward, _ = _best_totals(nodes, target, source, tail[word] - source, scores)
+        chosen = np.zeros(len(ends), bool)
+        at, stop = tail, head
+        while len(at):
+            arcs = last[at]
+            chosen[arcs] = True
+            at = source[arcs]
+            at, stop = at[at > stop], stop[at > stop]
+        through = np.where(chosen, -np.inf, forward[source] + scores + backward[target])
+        best = forward[tail]
+        losses = best - np.maximum.reduceat(through, np.searchsorted(word, np.arange(len(words))))
+
+        path, owner = numbers[chosen], word[chosen]
+        if (path < 0).any():
+            parts = [[number] if number >= 0 else [self.bytes[b] for b in raw[-1 - number]] for number in path.tolist()]
+            owner = np.repeat(owner, np.fromiter(map(len, parts), np.int64, len(parts)))
+            path = np.fromiter(chain.from_iterable(parts), np.int64)
+        ids = path.astype("<u4").tobytes()
+        cuts = (4 * np.searchsorted(owner, np.arange(len(words) + 1))).tolist()
+        return {name: (ids[a:b], score, loss) for name, a, b, score, loss in zip(words, cuts[:-1], cuts[1:], best.tolist(), losses.tolist())}
 
     def best_paths(self, word: str, count: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``count`` best segmentations of a word, best first."""
         ending: list[list] = [[] for _ in range(len(word) + 1)]
         forward = [0.0] + [-math.inf] * len(word)
-        for arc in self._arcs(word):
+        for arc in sorted(self._arcs(word), key=lambda arc: arc[1]):
             ending[arc[1]].append(arc)
             forward[arc[1]] = max(forward[arc[1]], forward[arc[0]] + arc[2])
         order, paths = 0, []
+        visits = [0] * len(ending)
         queue = [(-forward[-1], 0, len(word), 0.0, ())]
         while queue and len(paths) < count:
             total, _, end, gained, ids = heapq.heappop(queue)
+            visits[end] += 1
+            if visits[end] > count:  # ``count`` paths through here are at least as good
+                continue
             if end == 0:
-                paths.append((-total, ids))
+                found: list[int] = []
+                while ids:  # linked from the first piece to the last
+                    piece, ids = ids
+                    found += piece
+                paths.append((-total, tuple(found)))
                 continue
             for start, _, score, piece in ending[end]:
                 order += 1
-                heapq.heappush(queue, (-(gained + score + forward[start]), order, start, gained + score, piece + ids))
+                heapq.heappush(queue, (-(gained + score + forward[start]), order, start, gained + score, (piece, ids)))
         return paths
 
-    def _word(self, word: str) -> tuple[bytes, float, float]:
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            found = self.known[word] = self._search(word)
-        return found
-
-    def segment(self, text: str, count: int) -> dict[str, object]:
-        """The best segmentation of a text, and the next ones as edits of it."""
-        names = _WORD.findall(text.replace(" ", SPACE))
-        words = list(map(self._word, names))
+    def _words(self, names: set[str]) -> dict[str, Word]:
+        """Searches the new ones of the words and remembers them while there is room; frequent ones come early."""
+        learned: dict[str, Word] = {}
+        for group in _groups((name for name in names if name not in self.known), SEARCH_CHARS):
+            if group:
+                learned |= self._search(group)
+        if len(self.known) < REMEMBERED:
+            self.known |= learned
+        return learned
+
+    def segment(self, texts: Iterable[str], count: int) -> Iterator[dict[str, object]]:
+        """The best segmentation of each text, and the next ones as edits of it."""
+        for group in _groups(texts, GROUP_CHARS):
+            names = [_WORD.findall(text.replace(" ", SPACE)) for text in group]
+            learned = self._words(set().union(*names))
+            for row in names:
+                yield self._join(row, [self.known.get(name) or learned[name] for name in row], count)
+
+    def _join(self, names: list[str], words: list[Word], count: int) -> dict[str, object]:
         score = math.fsum([word[1] for word in words])
         # The count - 1 next segmentations only change words whose second choice costs least.
         losses = np.array([word[2] for word in words])
@@ -183,7 +305,7 @@ def encode(text: Column, path: str, n_best: int = N_BEST) -> Column:
             ("ids", pa.binary()), ("n_pieces", pa.int64()), ("score", pa.float64()),
             ("alternatives", pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))]))),
         ])
-        return pa.array([model.segment(text.as_py() or "", n_best) for text in texts], kind)
+        return pa.array(list(model.segment((text.as_py() or "" for text in texts), n_best)), kind)
 
     return encoded(text)
 
