@@ -128,13 +128,12 @@ class PieceModel:
         self.known: dict[str, Word] = {}
 
     def _arcs(self, word: str) -> list[tuple[int, int, float, tuple[int, ...]]]:
-        """The pieces of one word's lattice as (start, end, score, ids)."""
-        arcs = []
-        for start in range(len(word)):
+        """The pieces of one word's lattice as (start, end, score, ids), ordered by start."""
+        arcs, find = [], self.pieces.get
+        for start, letter in enumerate(word):
             for end in range(start + 1, min(start + self.longest, len(word)) + 1):
-                if piece := self.pieces.get(word[start:end]):
+                if piece := find(word[start:end]):
                     arcs.append((start, end, piece[1], (piece[0],)))
-        for start, letter in enumerate(word):
             if letter not in self.pieces:
                 raw = letter.replace(SPACE, " ").encode()
                 arcs.append((start, start + 1, self.byte_score * len(raw), tuple(self.bytes[b] for b in raw)))
@@ -199,10 +198,12 @@ class PieceModel:
         losses = best - np.maximum.reduceat(through, np.searchsorted(word, np.arange(len(words))))
 
         path, owner = numbers[chosen], word[chosen]
-        if (path < 0).any():
-            parts = [[number] if number >= 0 else [self.bytes[b] for b in raw[-1 - number]] for number in path.tolist()]
-            owner = np.repeat(owner, np.fromiter(map(len, parts), np.int64, len(parts)))
-            path = np.fromiter(chain.from_iterable(parts), np.int64)
+        spelled = path < 0
+        counts = np.ones(len(path), np.int64)
+        counts[spelled] = raw_sizes[-1 - path[spelled]]
+        letters = b"".join([raw[-1 - number] for number in path[spelled].tolist()])
+        path, owner = np.repeat(path, counts), np.repeat(owner, counts)
+        path[path < 0] = np.array(self.bytes)[np.frombuffer(letters, np.uint8)]
         ids = path.astype("<u4").tobytes()
         cuts = (4 * np.searchsorted(owner, np.arange(len(words) + 1))).tolist()
         return {name: (ids[a:b], score, loss) for name, a, b, score, loss in zip(words, cuts[:-1], cuts[1:], best.tolist(), losses.tolist())}
@@ -211,7 +212,7 @@ class PieceModel:
         """The ``count`` best segmentations of a word, best first."""
         ending: list[list] = [[] for _ in range(len(word) + 1)]
         forward = [0.0] + [-math.inf] * len(word)
-        for arc in sorted(self._arcs(word), key=lambda arc: arc[1]):
+        for arc in self._arcs(word):
             ending[arc[1]].append(arc)
             forward[arc[1]] = max(forward[arc[1]], forward[arc[0]] + arc[2])
         order, paths = 0, []
@@ -235,27 +236,28 @@ class PieceModel:
         return paths
 
     def _words(self, names: set[str]) -> dict[str, Word]:
-        """Searches the new ones of the words and remembers them while there is room; frequent ones come early."""
+        """The words' segmentations. New ones are remembered while there is room; frequent ones come early."""
+        words = {name: self.known[name] for name in names if name in self.known}
         learned: dict[str, Word] = {}
-        for group in _groups((name for name in names if name not in self.known), SEARCH_CHARS):
+        for group in _groups((name for name in names if name not in words), SEARCH_CHARS):
             if group:
                 learned |= self._search(group)
         if len(self.known) < REMEMBERED:
             self.known |= learned
-        return learned
+        return words | learned
 
     def segment(self, texts: Iterable[str], count: int) -> Iterator[dict[str, object]]:
         """The best segmentation of each text, and the next ones as edits of it."""
         for group in _groups(texts, GROUP_CHARS):
             names = [_WORD.findall(text.replace(" ", SPACE)) for text in group]
-            learned = self._words(set().union(*names))
+            words = self._words(set().union(*names))
             for row in names:
-                yield self._join(row, [self.known.get(name) or learned[name] for name in row], count)
+                yield self._join(row, list(map(words.__getitem__, row)), count)
 
     def _join(self, names: list[str], words: list[Word], count: int) -> dict[str, object]:
-        score = math.fsum([word[1] for word in words])
+        parts, scores, losses = zip(*words) if words else ((), (), ())
+        score, losses = math.fsum(scores), np.array(losses)
         # The count - 1 next segmentations only change words whose second choice costs least.
-        losses = np.array([word[2] for word in words])
         doubtful = np.argsort(losses, kind="stable")[: count - 1] if len(words) < 4 * count else np.argpartition(losses, count - 1)[: count - 1]
         choices: list[tuple[float, tuple]] = [(0.0, ())]
         for k in sorted(doubtful.tolist()):
@@ -263,14 +265,14 @@ class PieceModel:
                 (best, _), *others = self.best_paths(names[k], count)
                 longer = [(loss + best - other, (*edits, (k, ids))) for loss, edits in choices for other, ids in others]
                 choices = heapq.nsmallest(count, choices + longer, key=lambda choice: choice[0])
-        ends = np.cumsum([len(word[0]) // 4 for word in words])
+        ends = np.cumsum(list(map(len, parts))) // 4
 
         def edit(k: int, ids: tuple[int, ...]) -> dict[str, object]:
-            size = len(words[k][0]) // 4
+            size = len(parts[k]) // 4
             return {"start": int(ends[k]) - size, "removed": size, "ids": np.array(ids, "<u4").tobytes()}
 
         alternatives = [{"score": score - loss, "edits": [edit(*change) for change in edits]} for loss, edits in choices[1:]]
-        ids = b"".join([word[0] for word in words])
+        ids = b"".join(parts)
         return {"ids": ids, "n_pieces": len(ids) // 4, "score": score, "alternatives": alternatives}
 
     def decode(self, ids: bytes) -> str:
