@@ -202,18 +202,81 @@ def delegates(members: DataFrame) -> DataFrame:
     return chosen.union(small)
 
 
-def overlapping(asking: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
+def group_unions(asking: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The tokens of the groups that are asked, one row each; ``core`` marks those that most members have."""
+    asked = members.join(asking.select(F.col("other").alias("group_id")).distinct(), "group_id").select("doc_id", "group_id", "group_size")
+    tokens = set_tokens(texts_of(docs, asked.select("doc_id"))).join(asked, "doc_id")
+    return tokens.groupBy("token", F.col("group_id").alias("other"), "group_size").count().select("token", "other", (2 * F.col("count") > F.col("group_size")).alias("core"))
+
+
+def overlapping(asking: DataFrame, unions: DataFrame, docs: DataFrame) -> DataFrame:
     """The rows of ``asking`` whose document shares enough tokens with all members of the group together.
 
     No member can share more than the group's token union does.
     """
-    asked = members.join(asking.select(F.col("other").alias("group_id")).distinct(), "group_id").select("doc_id", "group_id")
-    union = set_tokens(texts_of(docs, asked.select("doc_id"))).join(asked, "doc_id").select("token", F.col("group_id").alias("other")).distinct()
     own = set_tokens(texts_of(docs, asking.select("a").distinct())).withColumnRenamed("doc_id", "a").join(asking, "a")
-    shared = own.join(union, ["token", "other"]).groupBy("a", "n", "other").count()
+    shared = own.join(unions, ["token", "other"]).groupBy("a", "n", "other").count()
     return shared.filter(100 * F.col("count") >= MIN_PERCENT * F.col("n")).select("a", "n", "other")
 
 
+def deviations(placed: DataFrame, unions: DataFrame, docs: DataFrame) -> DataFrame:
+    """How the documents of ``placed`` (doc_id, group_id, asks) differ from their group's core.
+
+    A document deviates by each core token that it lacks and by each of its other
+    tokens. Two documents of sizes n and m that lack x and y of c core tokens and
+    have s deviations in common share c - x - y + s tokens. So they are similar
+    when 18 * s is at least the sum of their weights, 8 * n + 18 * x - 9 * c each.
+
+    One row per deviation, with the number ``left`` of those from it on, in an order
+    that holds for the whole group; one more row, without a token, per document.
+    """
+    ids, groups = (placed.schema[name].dataType.simpleString() for name in ("doc_id", "group_id"))
+    # A core has at most twice as many tokens as the average member.
+    cores = unions.filter("core").groupBy(F.col("other").alias("group_id")).agg(F.collect_list("token").alias("core"))
+
+    def deviate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data in enumerate(byte_rows(batch.column("text"))):
+                own = shingle_set(data)
+                core = np.array(batch.column("core")[row].as_py() or [], np.int64).view(np.uint64)
+                lacking = np.setdiff1d(core, own)
+                found = np.concatenate((np.setdiff1d(own, core, assume_unique=True), lacking))
+                weight = 8 * len(own) + 18 * len(lacking) - 9 * len(core)
+                same = batch.select(["doc_id", "group_id", "asks"]).take(pa.array(np.full(len(found) + 1, row)))
+                tokens = pa.concat_arrays([_signed(found), pa.nulls(1, pa.int64())])
+                left = pa.array(np.arange(len(found), -1, -1), pa.int32())
+                yield pa.RecordBatch.from_arrays([*same.columns, tokens, left, pa.array(np.full(len(left), weight), pa.int64())], [*same.schema.names, "token", "left", "weight"])
+
+    texts = docs.select("doc_id", "text").join(placed, "doc_id").join(cores, "group_id", "left")
+    return texts.select("doc_id", "group_id", "asks", "text", "core").mapInArrow(deviate, f"doc_id {ids}, group_id {groups}, asks boolean, token long, left int, weight long")
+
+
+def pairs_inside(asking: DataFrame, members: DataFrame, unions: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of asking documents and members that link each document with a group if any member is similar.
+
+    A document is first held against the member with the least weight. If those two
+    cannot do without common deviations, neither can it and any other member, and
+    it meets those that share one early enough. Few members share a deviation.
+    """
+    opened = asking.select(F.col("other").alias("group_id")).distinct()
+    placed = members.join(opened, "group_id").select("doc_id", "group_id", F.lit(False).alias("asks"))
+    placed = stored(placed.union(asking.select("a", "other", F.lit(True))), "placed")
+    found = stored(deviations(placed, unions, docs), "deviations")
+    tokens, whole = found.filter("token IS NOT NULL"), found.filter("token IS NULL")
+
+    central = whole.filter("NOT asks").groupBy("group_id").agg(F.min_by("doc_id", "weight").alias("b"), F.min("weight").alias("least"))
+    nearest = stored(whole.filter("asks").join(central, "group_id").select("group_id", F.col("doc_id").alias("a"), "b", "weight", "least"), "nearest")
+    apart = nearest.filter("weight + least > 0")
+    bounds = apart.groupBy("group_id").agg(F.min("weight").alias("bound"))
+
+    ask = tokens.filter("asks").withColumnRenamed("doc_id", "a").join(apart.select("group_id", "a", "least"), ["group_id", "a"])
+    ask = ask.filter("18 * left >= weight + least").select("group_id", "token", "a", F.col("left").alias("left_a"), F.col("weight").alias("weight_a"))
+    inside = tokens.filter("NOT asks").withColumnRenamed("doc_id", "b").join(bounds, "group_id").filter("18 * left >= weight + bound")
+    early = 18 * F.least("left_a", "left") >= F.col("weight_a") + F.col("weight")
+    met = ask.join(inside, ["group_id", "token"]).filter(early).select("a", "b")
+    return met.union(nearest.filter("weight + least <= 0").select("a", "b")).distinct()
+
+
 def _pairs(asking: DataFrame, inside: DataFrame) -> DataFrame:
     """Pairs (a, b) of the asking documents and those of the groups they ask, where the sizes allow similarity."""
     sizes_fit = 100 * F.least("n", "m") >= MIN_PERCENT * F.greatest("n", "m")
@@ -248,9 +311,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own, theirs = joined.toDF("_a", "_own"), joined.toDF("_other", "_theirs")
     apart = asking.filter(F.col("other_size") > DELEGATES).join(own, F.col("a") == F.col("_a"), "left").join(theirs, F.col("other") == F.col("_other"), "left")
     apart = stored(apart.filter(F.col("_own").isNull() | ~F.col("_own").eqNullSafe(F.col("_theirs"))).select("a", "n", "other"), "apart")
-    apart = overlapping(apart, members, docs)
-    inside = members.select("group_id", F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"))
-    links = links.union(similar(stored(_pairs(apart, inside), "pairs"), docs))
+    unions = stored(group_unions(apart, members, docs), "unions")
+    apart = stored(overlapping(apart, unions, docs), "apart")
+    links = links.union(similar(stored(pairs_inside(apart, members, unions, docs), "pairs"), docs))
 
     final = components(links).withColumnRenamed("component_id", "_component")
     classes = classes.drop("minima").join(final, F.col("first") == F.col("id"), "left").select(*(F.col(c).alias(f"_{c}") for c in checksum), "first", "_component")
