@@ -13,8 +13,9 @@ import numpy as np
 _SPACE_POINTS = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _SPACES = "".join(map(chr, _SPACE_POINTS))
 #: A word with the white space before it; a mark after letters starts a piece of its own.
-#: No token of the supported vocabularies crosses the end of such a piece.
-_PIECE = re.compile(rf"[{_SPACES}]*+[^\W\d_]++(?=[.,;:!?])|[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
+#: No token of the supported vocabularies crosses the end of such a piece. The dotted
+#: capital I is left out: in lower case it ends in a combining mark, which joins other marks.
+_PIECE = re.compile(rf"[{_SPACES}]*+[^\W\d_\u0130]++(?=[.,;:!?#*$%&|<>])|[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 REMEMBERED = 600_000
 CHUNK_CHARS = 1 << 18
 _encoders: dict[str, WordEncoder] = {}
