@@ -4,8 +4,8 @@ Two codebooks, one for each half of the vectors, form a grid of cells. Each
 vector lives in the cell of its nearest codewords. A search visits the cells in
 order of their distance to the query (multi-sequence traversal) and compares the
 query exactly, in double precision, with the vectors that live there. How many
-cells it takes to reach the target recall is measured on a sample whose true
-links are known.
+cells it takes to reach the target recall is measured on a bounded set of queries,
+whose true links are found by comparing them with all vectors.
 
 Only vectors with equal, non-null labels are compared. Vectors that are null,
 empty or zero, or that hold null or non-finite numbers, link with nothing.
@@ -30,9 +30,11 @@ from basketflow.llm.storage import small_or_shuffled, stored
 MIN_COSINE = 0.93
 TARGET_RECALL = 0.99
 SAMPLE_ROWS = 8_000
+QUERY_ROWS = 4_000
+MIN_LINKED_QUERIES = 200
+MIN_PROBES = 4
 MAX_CODEWORDS = 1_024
 CELL_ROWS = 200
-MAX_PROBES = 64
 BLOCK_ROWS = 1_000
 
 
@@ -42,7 +44,7 @@ class MultiIndex:
     def __init__(self, sample: np.ndarray, codewords: int) -> None:
         half = sample.shape[1] // 2
         self.books = [_codebook(part, codewords) for part in (sample[:, :half], sample[:, half:])]
-        self.probes = 1
+        self.probes = min(MIN_PROBES, len(self.books[0]) * len(self.books[1]))
 
     def cells(self, vectors: np.ndarray, probes: int) -> np.ndarray:
         """The nearest cells of each vector in order of distance; the first is where it lives."""
@@ -62,20 +64,32 @@ class MultiIndex:
         cell = left[:, i].astype(np.int64) * len(self.books[1]) + right[:, j]
         return np.take_along_axis(cell, visit, axis=1)
 
-    def calibrate(self, sample: np.ndarray, recall: float) -> None:
-        """Sets the number of probes with which a search finds the given share of the sample's true links."""
-        visited = self.cells(sample, MAX_PROBES)
-        needed = []
-        for start in range(0, len(sample), 1_000):
-            query, other = np.nonzero(sample[start : start + 1_000] @ sample.T >= MIN_COSINE)
-            query += start
-            query, other = query[query < other], other[query < other]
-            if len(query):
-                ranks = [np.where(hit.any(axis=1), hit.argmax(axis=1), MAX_PROBES) for hit in (visited[query] == visited[other][:, :1], visited[other] == visited[query][:, :1])]
-                needed.append(np.minimum(*ranks) + 1)
-        if needed:
-            self.probes = int(min(MAX_PROBES, np.quantile(np.concatenate(needed), recall, method="higher")))
-        self.probes = max(self.probes, min(4, MAX_PROBES))
+    def ranks(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many cells the search of each query visits until it reaches the home of the vector beside it."""
+        half = self.books[0].shape[1]
+        near = []
+        for side, book in zip((slice(None, half), slice(half, None)), self.books):
+            size = (book**2).sum(axis=1)
+            near.append((size - 2 * queries[:, side] @ book.T, (size - 2 * others[:, side] @ book.T).argmin(axis=1)))
+        (left, home_left), (right, home_right) = near
+        found = np.empty(len(queries), np.int64)
+        for k in range(len(queries)):
+            reach = left[k, home_left[k]] + right[k, home_right[k]]
+            found[k] = np.searchsorted(np.sort(right[k]), reach - left[k] - 1e-12).sum() + 1
+        return found
+
+    def calibrate(self, queries: np.ndarray, others: np.ndarray, links: np.ndarray, recall: float) -> None:
+        """Sets the number of probes with which searches find the given share of true links.
+
+        Beside each query stands one of its links, drawn from all ``links`` that it
+        has. The share is reached twice: with all links counted alike, and with all
+        groups counted alike, so that a large group does not speak for small ones.
+        """
+        needed = np.minimum(self.ranks(queries, others), self.ranks(others, queries))
+        order = np.argsort(needed)
+        for weight in (links, 1 / (links + 1)):
+            reached = np.cumsum(weight[order]) / weight.sum()
+            self.probes = max(self.probes, int(needed[order][np.searchsorted(reached, recall - 1e-12)]))
 
 
 def _codebook(points: np.ndarray, codewords: int, rounds: int = 10) -> np.ndarray:
@@ -94,6 +108,14 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _neighbours(unit: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector another one in a random direction at the given cosine."""
+    aside = np.random.default_rng(0).normal(size=unit.shape)
+    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * unit + np.sqrt(1 - cosine**2) * aside / np.where(length > 0, length, 1)
+
+
 def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect the same ids as all the links (a, b) do, at most one per id."""
     parent: dict[int, int] = {}
@@ -139,14 +161,58 @@ def compare(queries: pd.DataFrame, homes: pd.DataFrame, min_cosine: float) -> pd
     }).astype({"b": "Int64"}).query("n > 0 or b.notna()")
 
 
-def build_index(vectors: DataFrame, rows: int, target_recall: float = TARGET_RECALL) -> MultiIndex | None:
-    """An index for about ``rows`` vectors, fitted on at most ``SAMPLE_ROWS`` of them; none without vectors."""
+def true_links(vectors: DataFrame, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of at most ``QUERY_ROWS`` vectors, those with links among all ``vectors``; a random link of each; and their numbers of links.
+
+    Each task compares its vectors with all queries of equal label and returns one row per query at most.
+    """
+    asked = vectors.select("vec_id", "embedding", "label").orderBy(F.xxhash64("vec_id", F.lit("query"))).limit(QUERY_ROWS).toPandas()
+    asked_ids, asked_labels = asked["vec_id"].to_numpy(), asked["label"].to_numpy()
+    asked_unit = _unit(np.array(asked["embedding"].tolist(), np.float64))
+    of_label = {label: np.flatnonzero(asked_labels == label) for label in set(asked_labels)}
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        count = np.zeros(len(asked_ids), np.int64)
+        luck = np.full(len(asked_ids), np.iinfo(np.int64).max)
+        link = np.zeros_like(asked_unit)
+        for batch in batches:
+            for label, part in batch.groupby("label"):
+                queries = of_label.get(label, [])
+                if not len(queries):
+                    continue
+                unit = _unit(np.array(part["embedding"].tolist(), np.float64))
+                linked = (asked_unit[queries] @ unit.T >= min_cosine) & (asked_ids[queries][:, None] != part["vec_id"].to_numpy())
+                count[queries] += linked.sum(axis=1)
+                drawn = np.where(linked, part["luck"].to_numpy(), np.iinfo(np.int64).max)
+                best = drawn.argmin(axis=1)
+                drawn = drawn[np.arange(len(queries)), best]
+                better = drawn < luck[queries]
+                luck[queries[better]], link[queries[better]] = drawn[better], unit[best[better]]
+        found = np.flatnonzero(count)
+        if len(found):
+            yield pd.DataFrame({"query": found, "n": count[found], "luck": luck[found], "link": list(link[found])})
+
+    rows = vectors.select("vec_id", "embedding", "label", F.xxhash64("vec_id", F.lit("link")).alias("luck"))
+    parts = rows.mapInPandas(search, "query long, n long, luck long, link array<double>")
+    found = parts.groupBy("query").agg(F.sum("n").alias("n"), F.min_by("link", "luck").alias("link")).toPandas()  # one row per query at most
+    links = np.array(found["link"].tolist(), np.float64).reshape(-1, asked_unit.shape[1])
+    return asked_unit[found["query"].to_numpy(np.int64)], links, found["n"].to_numpy(np.float64)
+
+
+def build_index(vectors: DataFrame, rows: int, target_recall: float = TARGET_RECALL, min_cosine: float = MIN_COSINE) -> MultiIndex | None:
+    """An index for about ``rows`` vectors, its codebooks fitted on at most ``SAMPLE_ROWS`` of them; none without vectors."""
     chosen = vectors.select("embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
     if not len(chosen):
         return None
     sample = _unit(np.array(chosen["embedding"].tolist(), np.float64))
     index = MultiIndex(sample, int(np.clip(np.sqrt(rows / CELL_ROWS), 2, MAX_CODEWORDS)))
-    index.calibrate(sample, target_recall)
+    queries, others, links = true_links(vectors, min_cosine)
+    missing = max(0, MIN_LINKED_QUERIES - len(queries))
+    if missing:  # links are rare: neighbours at the least cosine, the hardest to find, stand in for them
+        more = np.resize(sample, (missing, sample.shape[1]))
+        queries, others = np.vstack([queries, more]), np.vstack([others, _neighbours(more, min_cosine)])
+        links = np.append(links, np.ones(missing))
+    index.calibrate(queries, others, links, target_recall)
     return index
 
 
@@ -165,7 +231,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, target_reca
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"), F.first("label").alias("label")),
         "vectors",
     )
-    index = build_index(distinct, distinct.count(), target_recall)
+    index = build_index(distinct, distinct.count(), target_recall, min_cosine)
     if index is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
 
