@@ -3,6 +3,8 @@
 The ratio compares two multinomials over hashed character trigrams: one counted
 on documents that people marked as good, one on the whole corpus. A document's
 score is the mean log ratio of its trigrams, so long and short texts compare.
+Trigrams that no trusted text holds count against a document at least as much as
+``UNSEEN_SCORE`` says, however rare they are and however few texts are trusted.
 Every document meets the same threshold; nothing is drawn at random.
 
 Null and empty texts have no words and fail the length rule. Without trusted
@@ -27,6 +29,7 @@ REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 BUCKETS = 1 << 16
 MIN_SCORE = -0.35
+UNSEEN_SCORE = -1.8
 FLUSH_BYTES = 1 << 20
 
 _IS_SYMBOL = np.zeros(256, bool)
@@ -117,7 +120,8 @@ def fit_weights(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         return np.zeros(BUCKETS, np.float32)
     good, everything = counts
     expected = everything * (good.sum() / everything.sum())
-    return np.log((good + 1) / (expected + 1)).astype(np.float32)  # near 0 for buckets that are rare in both
+    ratio = np.log((good + 1) / (expected + 1))  # near 0 for buckets that are rare in both
+    return np.where(good == 0, np.minimum(ratio, UNSEEN_SCORE), ratio).astype(np.float32)
 
 
 def measure(text: Column, weights: np.ndarray) -> Column:
