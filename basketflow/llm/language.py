@@ -9,6 +9,12 @@ The machines are fitted on a bounded sample of labelled documents per language
 are null or hold no letter get the language ``und`` and score 0. Repeated rows
 get equal answers. With one known language every text with a letter gets it,
 with none every text gets ``und``.
+
+The score is at least 0.5 if the language won all its duels and the text looks
+like that language. A text in a language that is not among the labels wins duels
+as well, but its n-grams are unlike those of every known language. How like the
+mean text of its language a text must be follows from labelled documents that
+the mean was not taken from.
 """
 
 from __future__ import annotations
@@ -32,6 +38,9 @@ DIMENSIONS = 1 << 12
 SLICE_BYTES = 1 << 18
 PENALTY = 1e-4
 STEPS = 150
+#: The likeness that all but this share of held-out documents reach, and the part of it that is enough.
+UNLIKE_SHARE = 0.01
+ENOUGH = 0.7
 #: Families by ISO 639-1 code. A language that is not listed is a family of its own.
 FAMILIES = {
     "germanic": ["en", "de", "nl", "sv", "da", "no", "is", "af"],
@@ -51,10 +60,11 @@ _LETTERS_ONLY[97:123] = np.arange(97, 123)
 
 @dataclass
 class LanguageModel:
-    """Languages by family, and one weight vector (bias last) for each pair of families or languages."""
+    """Languages by family, one weight vector (bias last) for each pair of families or languages, and one profile for each language."""
 
     families: dict[str, list[str]]
     machines: dict[tuple[str, str], np.ndarray]
+    profiles: dict[str, np.ndarray]
 
 
 def family_of(language: str) -> str:
@@ -97,6 +107,14 @@ def fit_machine(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
+def fit_profile(x: np.ndarray) -> np.ndarray:
+    """The direction of the mean text, and last the likeness to it that texts of the language have."""
+    mean = x[::2].mean(axis=0)
+    mean /= np.linalg.norm(mean) or 1.0
+    others = x[1::2] @ mean
+    return np.append(mean, ENOUGH * np.quantile(others, UNLIKE_SHARE) if len(others) else 0.0)
+
+
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fits the machines on about ``per_language`` rows of (text, lang) for each language."""
     labelled = labelled.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
@@ -108,8 +126,9 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     sides = [(pair, side, language) for pair in rivals for side in pair for language in families[side]]
     for members in families.values():
         sides += [(pair, side, side) for pair in combinations(members, 2) for side in pair]
+        sides += [((language, ""), language, language) for language in members]  # its profile
     if not sides:
-        return LanguageModel(families, {})
+        return LanguageModel(families, {}, {})
 
     schema = "first string, second string, side string, language string, share double"
     plan = labelled.sparkSession.createDataFrame([(*pair, side, lang, per_language / sizes[lang]) for pair, side, lang in sides], schema)
@@ -121,15 +140,16 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     def fit_pair(pair: pd.DataFrame) -> pd.DataFrame:
         x = np.array([features(data) for data in byte_rows(pc.utf8_lower(pa.array(pair["text"], pa.string())))])
         first, second = pair["first"].iloc[0], pair["second"].iloc[0]
-        weights = fit_machine(x, np.where(pair["side"] == first, 1.0, -1.0))
+        weights = fit_machine(x, np.where(pair["side"] == first, 1.0, -1.0)) if second else fit_profile(x)
         return pd.DataFrame({"first": [first], "second": [second], "weights": [weights]})
 
     fitted = rows.groupBy("first", "second").applyInPandas(fit_pair, "first string, second string, weights array<double>")
-    return LanguageModel(families, {(r["first"], r["second"]): np.array(r["weights"]) for r in fitted.collect()})
+    weights = {(r["first"], r["second"]): np.array(r["weights"]) for r in fitted.collect()}
+    return LanguageModel(families, {k: w for k, w in weights.items() if k[1]}, {k[0]: w for k, w in weights.items() if not k[1]})
 
 
 def _winner(names: list[str], vector: np.ndarray, machines: dict) -> tuple[str, float]:
-    """The name with most duels won (ties: larger margins, then order) and its confidence, 0.5 to 1."""
+    """The name with most duels won (ties: larger margins, then order) and its confidence, below 0.5 if it lost one."""
     if len(names) == 1:
         return names[0], 1.0
     tally = {name: [0, 0.0, np.inf] for name in names}
@@ -141,7 +161,7 @@ def _winner(names: list[str], vector: np.ndarray, machines: dict) -> tuple[str,
             tally[name][1] += own
             tally[name][2] = min(tally[name][2], own)
     best = max(names, key=lambda name: tally[name][:2])
-    return best, 1 / (1 + float(np.exp(-3 * max(0.0, tally[best][2]))))
+    return best, 1 / (1 + float(np.exp(-3 * tally[best][2])))
 
 
 def predict(text: Column, model: LanguageModel) -> Column:
@@ -157,6 +177,9 @@ def predict(text: Column, model: LanguageModel) -> Column:
                 family, sure = _winner(sorted(model.families), vector, model.machines)
                 language, score = _winner(model.families[family], vector, model.machines)
                 score = min(score, sure)
+                profile = model.profiles.get(language)
+                if profile is not None and (like := float(profile[:-1] @ vector)) < profile[-1]:
+                    score = min(score, 0.5 * max(0.0, like) / profile[-1])
             languages.append(language)
             scores.append(score)
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])

@@ -14,7 +14,7 @@ from basketflow.llm import jaccard, language, packing, quality, secret_scan
 from basketflow.llm.queries import WORD_BPE, WORD_BPE_END, tokenizer_file
 from basketflow.llm.storage import small_or_shuffled, stored
 
-#: A text whose language the classifier cannot tell from the next best is left out.
+#: A text that lost to another language or looks like no known one scores less and is left out.
 MIN_LANGUAGE_SCORE = 0.5
 
 
