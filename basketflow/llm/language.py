@@ -52,7 +52,6 @@ FAMILIES = {
 }
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes}
 _LETTER = re.compile(rb"[a-z]")
-_ANY_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = np.arange(256, dtype=np.uint8)
 _LETTERS_ONLY[:128] = 32
 _LETTERS_ONLY[97:123] = np.arange(97, 123)
@@ -91,12 +90,19 @@ def features(data: np.ndarray) -> np.ndarray:
 
 def has_letter(data: np.ndarray) -> bool:
     raw = data.tobytes()
-    return bool(_LETTER.search(raw) or (len(raw) and data.max() > 127 and _ANY_LETTER.search(raw.decode())))
+    return bool(_LETTER.search(raw)) or (len(raw) > 0 and data.max() > 127 and any(map(str.isalpha, raw.decode())))
+
+
+def feature_rows(texts: pd.Series) -> np.ndarray:
+    """The features of all texts and a last column of ones, in the one matrix that fitting needs."""
+    x = np.ones((len(texts), DIMENSIONS + 1), np.float32)
+    for row, data in zip(x, byte_rows(pc.utf8_lower(pa.array(texts, pa.string())))):
+        row[:-1] = features(data)
+    return x
 
 
 def fit_machine(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Squared-hinge linear support vector machine by accelerated gradient steps; ``y`` is -1 or 1."""
-    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float32)
+    """Squared-hinge linear support vector machine by accelerated gradient steps; ``x`` ends in ones, ``y`` is -1 or 1."""
     share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
     weights = ahead = np.zeros(x.shape[1])
     for step in range(STEPS):
@@ -109,7 +115,7 @@ def fit_machine(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def fit_profile(x: np.ndarray) -> np.ndarray:
     """The direction of the mean text, and last the likeness to it that texts of the language have."""
-    mean = x[::2].mean(axis=0)
+    mean = x[::2].mean(axis=0, dtype=np.float64)
     mean /= np.linalg.norm(mean) or 1.0
     others = x[1::2] @ mean
     return np.append(mean, ENOUGH * np.quantile(others, UNLIKE_SHARE) if len(others) else 0.0)
@@ -138,9 +144,9 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     rows = chosen.join(F.broadcast(plan), F.col("lang") == F.col("language")).filter("luck < share")
 
     def fit_pair(pair: pd.DataFrame) -> pd.DataFrame:
-        x = np.array([features(data) for data in byte_rows(pc.utf8_lower(pa.array(pair["text"], pa.string())))])
+        x = feature_rows(pair["text"])
         first, second = pair["first"].iloc[0], pair["second"].iloc[0]
-        weights = fit_machine(x, np.where(pair["side"] == first, 1.0, -1.0)) if second else fit_profile(x)
+        weights = fit_machine(x, np.where(pair["side"] == first, 1.0, -1.0)) if second else fit_profile(x[:, :-1])
         return pd.DataFrame({"first": [first], "second": [second], "weights": [weights]})
 
     fitted = rows.groupBy("first", "second").applyInPandas(fit_pair, "first string, second string, weights array<double>")
