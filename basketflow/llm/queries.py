@@ -11,13 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import jaccard, language, packing, quality, secret_scan, segmentation, token_store, vector_dedup, warc
+from basketflow.llm import (
+    divergence, jaccard, language, link_trust, packing, quality, runs, secret_scan, segmentation, token_store, vector_dedup, warc,
+)
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
 BYTE_BPE_END = 0
 WORD_BPE_END = 2
+#: (verdict, host, beginning of the path); the host's subdomains are meant too.
+URL_RULES = [
+    ("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,3 +119,30 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "_m.n_words", "_m.word_chars", "_m.n_symbols", "_m.n_dup_lines", "_m.n_repeat_words",
         quality.base_failed(m).alias("base_failed"), quality.kept(m).alias("kept"), "_m.score",
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allows or blocks every page by URL rules and, where none fits, by the links between hosts."""
+    return link_trust.judge(_table(spark, folder, "pages"), link_trust.rule_table(spark, URL_RULES))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Compares the word use of all sources of each language, and names the terms that a source overuses."""
+    return divergence.audit(_table(spark, folder, "documents"))
+
+
+def looping_passages(docs: DataFrame) -> DataFrame:
+    """Finds the passages of each document that loop with a fixed period, and digests them and the text without the loops."""
+    found = docs.select("doc_id", runs.periodic_runs(F.col("text")).alias("_r")).select("doc_id", "_r.*")
+
+    def less_periodic(a: Column, b: Column) -> Column:
+        more = b["length"] * a["period"] - a["length"] * b["period"]  # the sign of the difference of length / period
+        return F.when(more != 0, F.signum(more)).when(a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(F.signum(a["period"] - b["period"])).cast("int")
+
+    best = F.get(F.array_sort("runs", less_periodic), F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    return found.withColumn("_best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "_best.start", "_best.length", "_best.period",
+        F.expr("1000 * _best.length div _best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
