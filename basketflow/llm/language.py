@@ -26,7 +26,6 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,7 +95,7 @@ def has_letter(data: np.ndarray) -> bool:
 def feature_rows(texts: pd.Series) -> np.ndarray:
     """The features of all texts and a last column of ones, in the one matrix that fitting needs."""
     x = np.ones((len(texts), DIMENSIONS + 1), np.float32)
-    for row, data in zip(x, byte_rows(pc.utf8_lower(pa.array(texts, pa.string())))):
+    for row, data in zip(x, byte_rows(pa.array(texts, pa.string()), lower=True)):
         row[:-1] = features(data)
     return x
 
@@ -176,7 +175,7 @@ def predict(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def predicted(texts: pa.Array) -> pa.Array:
         languages, scores = [], []
-        for data in byte_rows(pc.utf8_lower(texts)):
+        for data in byte_rows(texts, lower=True):
             language, score = UNDETERMINED, 0.0
             if model.families and has_letter(data):
                 vector = features(data)

@@ -31,6 +31,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from basketflow.llm.worker_memory import keep
+
 SPACE = chr(0x2581)
 N_BEST = 4
 REMEMBERED = 400_000
@@ -39,7 +41,6 @@ GROUP_CHARS = 1 << 20
 SEARCH_CHARS = 1 << 18
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
-_models: dict[str, PieceModel] = {}
 
 _STEP = 0x9E3779B97F4A7C15
 _SLOT_BITS = 20
@@ -281,10 +282,8 @@ class PieceModel:
 
 
 def piece_model(path: str) -> PieceModel:
-    """The model of a file, loaded once per Python process."""
-    if path not in _models:
-        _models[path] = PieceModel(path)
-    return _models[path]
+    """The model of a file, kept while a Python worker needs no other large object."""
+    return keep(("pieces", path), lambda: PieceModel(path))
 
 
 def apply_edits(ids: bytes, edits: list[dict[str, object]]) -> bytes:

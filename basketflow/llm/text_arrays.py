@@ -12,7 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from basketflow.llm.worker_memory import release
+
 SLICE_BYTES = 1 << 16
+SLICE_TEXTS = 256
 
 _random = np.random.default_rng(20240501)
 _BYTE_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -26,16 +29,20 @@ FOLD_ASCII[65:91] += 32
 _powers: dict[str, np.ndarray] = {}
 
 
-def byte_rows(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The UTF-8 bytes of each text; a null text counts as empty."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if not len(texts):
-        return
-    _, offsets, data = texts.buffers()
-    ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    values = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    for start, end in zip(ends[:-1], ends[1:]):
-        yield values[start:end]
+def byte_rows(texts: pa.Array, lower: bool = False) -> Iterator[np.ndarray]:
+    """The UTF-8 bytes of each text, in lower case if asked; a null text counts as empty.
+
+    Texts are converted a few at a time. Operators that read texts this way need no tokenizer.
+    """
+    release()
+    for first in range(0, len(texts), SLICE_TEXTS):
+        part = pc.fill_null(texts.slice(first, SLICE_TEXTS).cast(pa.large_string()), "")
+        part = pc.utf8_lower(part) if lower else part
+        _, offsets, data = part.buffers()
+        ends = np.frombuffer(offsets, np.int64)[part.offset : part.offset + len(part) + 1]
+        values = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+        for start, end in zip(ends[:-1], ends[1:]):
+            yield values[start:end]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -9,6 +9,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
+from basketflow.llm.worker_memory import keep
+
 #: White space as the tokenizers' split patterns see it, by code point.
 _SPACE_POINTS = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _SPACES = "".join(map(chr, _SPACE_POINTS))
@@ -18,7 +20,6 @@ _SPACES = "".join(map(chr, _SPACE_POINTS))
 _PIECE = re.compile(rf"[{_SPACES}]*+[^\W\d_\u0130]++(?=[.,;:!?#*$%&|<>])|[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 REMEMBERED = 600_000
 CHUNK_CHARS = 1 << 18
-_encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
@@ -74,7 +75,5 @@ class WordEncoder:
 
 
 def encoder(path: str) -> WordEncoder:
-    """The encoder of a tokenizer file, loaded once per Python process."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+    """The encoder of a tokenizer file, kept while a Python worker needs no other large object."""
+    return keep(("encoder", path), lambda: WordEncoder(path))
