@@ -244,10 +244,12 @@ def sale_velocity(purchases: DataFrame, articles: DataFrame, weeks: int = FEATUR
 
 def category_sales(purchases: DataFrame, articles: DataFrame, weeks: int = FEATURE_WEEKS, type_col: str = "product_type_no",
                    anchor: str = ANCHOR_DATE) -> DataFrame:
-    """Garment-type unique sales this and last week, trend, lifetime daily rate, and article/product rates relative to it."""
-    known = purchases.join(articles.select("article_id"), "article_id", "left_semi")
-    typed = with_product(known, articles, type_col)
-    grid = feature_grid(known, "article_id", weeks)
+    """Garment-type unique sales this and last week, trend, lifetime daily rate, and article/product rates relative to it.
+
+    Articles missing from ``articles`` have rows with nulls.
+    """
+    typed = with_product(purchases, articles, type_col)
+    grid = feature_grid(purchases, "article_id", weeks)
     tgrid = grid.join(articles.select("article_id", type_col), "article_id").select(type_col, "week").distinct()
     t_week = week_sale(typed, type_col, weeks, grid=tgrid)
     t_full = full_sale(typed, type_col, weeks, grid=tgrid)
@@ -256,7 +258,7 @@ def category_sales(purchases: DataFrame, articles: DataFrame, weeks: int = FEATU
     t = (t_week.join(t_full, [type_col, "week"]).join(t_first, type_col, "left")
          .select(type_col, "week", F.col("sale_uni").alias("type_sale"), F.col("lw_sale_uni").alias("lw_type_sale"),
                  _div(F.col("full_sale"), F.when(F.col("_tfirst") < end, F.datediff(end, "_tfirst"))).alias("type_daily")))
-    vel = sale_velocity(known, articles, weeks).select("article_id", "week", "i_daily", "p_daily")
+    vel = sale_velocity(purchases, articles, weeks).select("article_id", "week", "i_daily", "p_daily")
     j = grid.join(articles.select("article_id", type_col), "article_id", "left").join(t, [type_col, "week"], "left") \
         .join(vel, ["article_id", "week"], "left")
     return j.select("article_id", F.col("week").cast("int"), F.col("type_sale").cast("long"), F.col("lw_type_sale").cast("long"),

@@ -1,9 +1,9 @@
 """Training tables, model fitting, persistence and scoring.
 
 The training table is one row per (week, customer, article) with a label and
-numeric features. Models are MLlib estimators or our own boosting loop over
-MLlib trees; a saved model folder holds the fitted pipeline and a JSON file
-with the ordered feature list and the categorical subset.
+numeric features. MLlib models are saved in a folder that holds the fitted model
+and a JSON file with the ordered feature list and the categorical subset. Boosted
+trees are in ``boosting``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ID_COLUMNS = ("week", "customer_id", "article_id", "label", "is_valid")
@@ -124,36 +124,6 @@ def score_with(model, meta: dict, table: DataFrame) -> DataFrame:
     return pred.select("customer_id", "article_id", "score")
 
 
-# ---------------------------------------------------------------- gradient-boosted classifier
-
-def fit_gbt_classifier(train_valid: DataFrame, feature_cols: Sequence[str], max_iter: int = 500, step: float = 0.05,
-                       depth: int = 7, subsample: float = 0.9, feature_fraction: float = 0.9, seed: int = 42,
-                       validation_tol: float = 0.0):
-    """MLlib boosted trees on log loss; training stops when the validation loss stops improving.
-
-    ``train_valid`` carries ``is_valid``; null fills are fitted on training rows.
-    Returns the model and the fills.
-    """
-    from pyspark.ml.classification import GBTClassifier
-
-    fills = fit_below_min_fills(train_valid.filter(~F.col("is_valid")), feature_cols)
-    data = to_vectors(train_valid, feature_cols, fills).withColumn("label", F.col("label").cast("double"))
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, stepSize=step, maxDepth=depth,
-                        subsamplingRate=subsample, featureSubsetStrategy=str(feature_fraction), seed=seed,
-                        validationIndicatorCol="is_valid", validationTol=validation_tol, maxBins=64)
-    return gbt.fit(data), fills
-
-
-def feature_importance(model, feature_cols: Sequence[str], spark: SparkSession) -> DataFrame:
-    """Features with their share of total split gain, rank 1 for the largest (ties by name)."""
-    imp = model.featureImportances.toArray().tolist()
-    rows = [(f, float(imp[i]) if i < len(imp) else 0.0) for i, f in enumerate(feature_cols)]
-    df = spark.createDataFrame(rows, "feature string, importance double")
-    w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
-    # One row per feature: a handful of rows.
-    return df.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
 # ---------------------------------------------------------------- feed-forward scorer
 
 def with_frozen_vectors(table: DataFrame, customer_vectors: DataFrame, article_vectors: DataFrame,

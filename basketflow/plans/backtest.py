@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators import blend, candidates, features, metrics, prepare, ranking, rules
+from basketflow.operators import blend, boosting, candidates, features, metrics, prepare, ranking, rules
 from basketflow.plans import recall, training
 from basketflow.plans.context import Dataset
 from basketflow.sources import store
@@ -87,40 +87,37 @@ def build_week_dataset(d: Dataset, week: int, candidate_rule=None, fills: dict |
     return features.apply_fill_values(table, {c: v for c, v in fills.items() if c in cols})
 
 
-def weekly_backtest(spark: SparkSession, d: Dataset, ranker_rounds: int = 20, ranker_patience: int = 5) -> DataFrame:
-    """Train a classifier and a ranker on weeks 2..5, stop on week 1, and report MAP@12 of each on week 1."""
-    from basketflow.operators import lambdarank
-    from basketflow.session import checkpoint_dir
+def _fit_models(spark: SparkSession, labelled: DataFrame, path: str) -> dict[str, boosting.BoostedTrees]:
+    """A ranker and a classifier with their full budget of rounds, stored."""
+    models = {"ranker": training.fit_ranker(labelled), "classifier": boosting.fit(labelled, training.FEATURES, "classifier", training.CATEGORICAL)}
+    for name, model in models.items():
+        model.save(spark, f"{path}/{name}")
+    return models
+
+
+def _store_scores(models: dict[str, boosting.BoostedTrees], rows: DataFrame, path: str) -> dict[str, DataFrame]:
+    for name, model in models.items():
+        rows.select("customer_id", "article_id", model.score(rows).alias("score")).write.parquet(f"{path}/{name}")
+    return {name: rows.sparkSession.read.parquet(f"{path}/{name}") for name in models}
 
-    checkpoint_dir(spark)
+
+def weekly_backtest(spark: SparkSession, d: Dataset) -> DataFrame:
+    """Train a classifier and a ranker on weeks 2..5, stop on week 1, and report MAP@12 of each on week 1."""
     ws = store.new_workspace(spark, "backtest")
     # Weekly candidate, label and feature tables, stored by week.
     store.write_weeks(spark, lambda w: training.with_features(d, training.labelled_week(d, w)), f"{ws}/features",
                       training.TRAIN_WEEKS)
     table = store.read_weeks(spark, f"{ws}/features").withColumn("is_valid", F.col("week") == 1)
-    valid = table.filter(F.col("is_valid"))
-    gbt, fills = ranking.fit_gbt_classifier(table, training.FEATURES)
-    ranking.save_model(spark, gbt, f"{ws}/models/classifier", training.FEATURES, training.CATEGORICAL, {"fills": fills})
-    cls_scores = ranking.score_with(gbt, {"features": training.FEATURES, "fills": fills}, valid)
-    train = ranking.drop_negative_groups(table.filter(~F.col("is_valid")))
-    trees, rfills, hist, _ = lambdarank.fit_lambda_ranker(train, valid, training.FEATURES, rounds=ranker_rounds,
-                                                          patience=ranker_patience)
-    lambdarank.save_trees(spark, trees, f"{ws}/models/ranker", training.FEATURES, rfills, 0.05, history=hist)
-    rank_scores = lambdarank.score_trees(trees, {"features": training.FEATURES, "fills": rfills, "learning_rate": 0.05}, valid)
+    scores = _store_scores(_fit_models(spark, table, f"{ws}/models"), table.filter("is_valid"), f"{ws}/scores")
     actual = prepare.label_lists(d.purchases, training.week_start_str(1, d.anchor), training.week_end_str(1, d.anchor))
-    out = None
-    for name, scores in (("ranker", rank_scores), ("classifier", cls_scores)):
-        scores.write.parquet(f"{ws}/scores/{name}")
-        lists = blend.ranked_lists(spark.read.parquet(f"{ws}/scores/{name}"), k=12)
-        row = metrics.map_at_k(actual, lists, 12).select(F.lit(name).alias("model"), F.col("map").alias("map_at_12"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    return candidates._union([
+        metrics.map_at_k(actual, blend.ranked_lists(rows, k=12), 12).select(F.lit(name).alias("model"), F.col("map").alias("map_at_12"))
+        for name, rows in scores.items()
+    ])
 
 
-def end_to_end_submission(spark: SparkSession, d: Dataset, weights: dict | None = None, ranker_rounds: int = 20,
-                          ranker_patience: int = 5) -> DataFrame:
+def end_to_end_submission(spark: SparkSession, d: Dataset, weights: dict | None = None) -> DataFrame:
     """Raw tables to submission: encoded dataset, weekly recall, features, two models, blend, top 12, CSV."""
-    from basketflow.operators import lambdarank
     from basketflow.plans.preprocess import preprocess
 
     weights = weights or {"ranker": 1.0, "classifier": 1.0}
@@ -138,21 +135,9 @@ def end_to_end_submission(spark: SparkSession, d: Dataset, weights: dict | None
 
     store.write_weeks(spark, week_candidates, f"{ws}/features", [0, 1, 2, 3, 4, 5])
     table = store.read_weeks(spark, f"{ws}/features")
-    labelled = table.filter(F.col("week") > 0).withColumn("is_valid", F.col("week") == 1)
-    test = table.filter(F.col("week") == 0)
-    gbt, fills = ranking.fit_gbt_classifier(labelled, training.FEATURES)
-    ranking.save_model(spark, gbt, f"{ws}/models/classifier", training.FEATURES, training.CATEGORICAL, {"fills": fills})
-    train = ranking.drop_negative_groups(labelled.filter(~F.col("is_valid")))
-    trees, rfills, hist, _ = lambdarank.fit_lambda_ranker(train, labelled.filter(F.col("is_valid")), training.FEATURES,
-                                                          rounds=ranker_rounds, patience=ranker_patience)
-    lambdarank.save_trees(spark, trees, f"{ws}/models/ranker", training.FEATURES, rfills, 0.05, history=hist)
-    scores = {
-        "classifier": ranking.score_with(gbt, {"features": training.FEATURES, "fills": fills}, test),
-        "ranker": lambdarank.score_trees(trees, {"features": training.FEATURES, "fills": rfills, "learning_rate": 0.05}, test),
-    }
-    for name, s in scores.items():
-        s.write.parquet(f"{ws}/scores/{name}")
-    blended = blend.weighted_blend({n: spark.read.parquet(f"{ws}/scores/{n}") for n in scores}, weights)
+    models = _fit_models(spark, table.filter(F.col("week") > 0).withColumn("is_valid", F.col("week") == 1), f"{ws}/models")
+    scores = _store_scores(models, table.filter(F.col("week") == 0), f"{ws}/scores")
+    blended = blend.weighted_blend(scores, weights)
     sub = blend.submission(blend.prediction_strings(blended, 12), d.tables.sample_submission)
     store.write_submission(sub, f"{ws}/submission")
     return store.read_submission(spark, f"{ws}/submission")

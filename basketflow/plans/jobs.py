@@ -136,7 +136,7 @@ def purchase_ability(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- candidates
 
-from basketflow.operators import blend, candidates, features, metrics  # noqa: E402
+from basketflow.operators import blend, candidates, features, metrics
 
 STANDARD_RULES = ("order_history", "order_history_decay", "item_pair", "popular")
 STANDARD_METHODS = ["OrderHistory_1", "OrderHistoryDecay_1", "ItemPairRetrieve_1", "TimeHistory_1"]
@@ -367,8 +367,8 @@ def prediction_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stores and ingest
 
-from basketflow.sources import ingest as _ingest, store  # noqa: E402
-from basketflow.streaming import ingest as _stream  # noqa: E402
+from basketflow.sources import ingest as _ingest, store
+from basketflow.streaming import ingest as _stream
 
 
 def id_map_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,7 +412,7 @@ def preprocess_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- embeddings
 
-from basketflow.operators import embeddings  # noqa: E402
+from basketflow.operators import embeddings
 
 SEQUENCE_CUTOFF = "2020-08-19"
 
@@ -476,8 +476,9 @@ def embedding_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- training tables and models
 
-from basketflow.operators import ranking  # noqa: E402
-from basketflow.plans import training  # noqa: E402
+from basketflow.operators import boosting, ranking, target_codes
+from basketflow.plans import training
+from basketflow.session import materialize
 
 
 def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,56 +496,92 @@ def drop_negative_groups(spark: SparkSession, folder: str) -> DataFrame:
         "week", "customer_id", "article_id", "label", F.col("group_size").cast("long"))
 
 
+def _stored_matrix(d: Dataset) -> DataFrame:
+    return materialize(training.feature_matrix(d))
+
+
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The model input; the ordered feature list and categorical subset are stored beside a sample of it."""
-    d = Dataset(spark, folder)
-    m = training.feature_matrix(d)
+    """The model input; the ordered feature list and the categorical subset are stored beside it."""
+    m = training.feature_matrix(Dataset(spark, folder, keep=True))
     ws = store.new_workspace(spark, "feature-matrix")
     spark.createDataFrame([(i, f, f in training.CATEGORICAL) for i, f in enumerate(training.FEATURES)],
                           "position int, feature string, categorical boolean").write.parquet(f"{ws}/feature_list")
     return ranking.assemble_features(m, training.FEATURES).select("week", "customer_id", "article_id", "label", "features")
 
 
-def gbt_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    from basketflow.operators import metrics
+def _scored_validation(m: DataFrame, model: boosting.BoostedTrees) -> DataFrame:
+    valid = m.filter("is_valid")
+    return materialize(valid.select("week", "customer_id", "article_id", "label", model.score(valid).alias("score")))
 
-    d = Dataset(spark, folder)
-    m = training.feature_matrix(d)
-    model, fills = ranking.fit_gbt_classifier(m, training.FEATURES)
-    ws = store.new_workspace(spark, "gbt")
-    ranking.save_model(spark, model, ws, training.FEATURES, training.CATEGORICAL, {"fills": fills})
-    valid = m.filter(F.col("is_valid"))
-    scored = ranking.score_with(model, {"features": training.FEATURES, "fills": fills}, valid)
-    auc_row = metrics.auc(scored.join(valid.select("customer_id", "article_id", "label"), ["customer_id", "article_id"])).collect()[0]
-    spark.createDataFrame([(float(auc_row["auc"]) if auc_row["auc"] is not None else None,)], "validation_auc double") \
-        .write.parquet(f"{ws}/validation_auc")
+
+def gbt_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase probabilities of the validation pairs; the model and its validation AUC are stored."""
+    m = _stored_matrix(Dataset(spark, folder, keep=True))
+    model = boosting.fit(m, training.FEATURES, "classifier", training.CATEGORICAL)
+    ws = store.new_workspace(spark, "classifier")
+    model.save(spark, f"{ws}/model")
+    scored = _scored_validation(m, model)
+    metrics.auc(scored).write.parquet(f"{ws}/validation_auc")
     return scored.select("customer_id", "article_id", F.col("score").alias("probability"))
 
 
 def score_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
-    m = training.feature_matrix(d)
-    model, fills = ranking.fit_gbt_classifier(m, training.FEATURES)
+    """Scores of week-1 rows by a stored classifier; the order of the table's columns does not matter."""
+    m = _stored_matrix(Dataset(spark, folder, keep=True))
     ws = store.new_workspace(spark, "scorer")
-    ranking.save_model(spark, model, ws, training.FEATURES, training.CATEGORICAL, {"fills": fills})
-    loaded, meta = ranking.load_model(spark, ws)
-    rows = m.filter(F.col("week") == 1)
-    shuffled = rows.select(*reversed(rows.columns))
-    scored = ranking.score_with(loaded, meta, shuffled)
-    scored.write.parquet(f"{ws}/scores")
+    boosting.fit(m, training.FEATURES, "classifier", training.CATEGORICAL).save(spark, f"{ws}/model")
+    rows = m.filter(F.col("week") == 1).select(*reversed(m.columns))
+    scores = rows.select("customer_id", "article_id", boosting.BoostedTrees.load(spark, f"{ws}/model").score(rows).alias("score"))
+    scores.write.parquet(f"{ws}/scores")
     return spark.read.parquet(f"{ws}/scores")
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
-    m = training.feature_matrix(d)
-    model, _ = ranking.fit_gbt_classifier(m, training.FEATURES)
-    return ranking.feature_importance(model, training.FEATURES, spark)
+    m = _stored_matrix(Dataset(spark, folder, keep=True))
+    return boosting.fit(m, training.FEATURES, "classifier", training.CATEGORICAL).importance(spark)
+
+
+def _report_ranker(spark: SparkSession, d: Dataset, model: boosting.BoostedTrees, scored: DataFrame, ws: str) -> None:
+    """Stores the model with its NDCG@12 by round, and the MAP@12 of its lists."""
+    model.save(spark, f"{ws}/model")
+    actual = prepare.label_lists(d.purchases, d.train_end, d.valid_end)
+    metrics.map_at_k(actual, blend.ranked_lists(scored, k=12), 12).write.parquet(f"{ws}/validation_map")
+
+
+def lambda_ranker_small(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled validation pairs with the ranker's scores."""
+    d = Dataset(spark, folder, keep=True)
+    m = _stored_matrix(d)
+    model = training.fit_ranker(m)
+    scored = _scored_validation(m, model)
+    _report_ranker(spark, d, model, scored, store.new_workspace(spark, "ranker"))
+    return scored.select("customer_id", "article_id", "label", "score")
+
+
+def lambda_ranker(spark: SparkSession, folder: str) -> DataFrame:
+    """Trained on groups with a purchase (weeks 2 to 5), stopped by NDCG@12 of week 1; scores of the week-1 pairs."""
+    return lambda_ranker_small(spark, folder).drop("label")
+
+
+def categorical_ranker(spark: SparkSession, folder: str) -> DataFrame:
+    """A deeper ranker that reads garment types and index groups by how often their articles were bought before.
+
+    All 500 rounds are run and the best one is kept. The category codes are stored with the model.
+    """
+    d = Dataset(spark, folder, keep=True)
+    coded, codes = target_codes.encode(_stored_matrix(d), training.CATEGORICAL, ["week", "customer_id", "article_id"])
+    m = materialize(coded)
+    model = training.fit_ranker(m, depth=8, learning_rate=0.1, patience=None)
+    scored = _scored_validation(m, model)
+    ws = store.new_workspace(spark, "categorical-ranker")
+    codes.write.parquet(f"{ws}/category_codes")
+    _report_ranker(spark, d, model, scored, ws)
+    return scored.select("customer_id", "article_id", "score")
 
 
 # ---------------------------------------------------------------- factor models
 
-from basketflow.operators import factorization  # noqa: E402
+from basketflow.operators import factorization
 
 
 def _with_history(d: Dataset) -> DataFrame:
@@ -585,7 +622,7 @@ def group_bpr(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- pipelines
 
-from basketflow.plans import recall as _recall  # noqa: E402
+from basketflow.plans import recall as _recall
 
 
 def recall_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -597,24 +634,9 @@ def recall_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def lambda_ranker(spark: SparkSession, folder: str) -> DataFrame:
-    """Ranker on groups with a positive (weeks 2..5), stopped on week-1 NDCG@12; scores of the week-1 pairs."""
-    from basketflow.operators import lambdarank
-    from basketflow.session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    d = Dataset(spark, folder)
-    m = training.feature_matrix(d)
-    train = ranking.drop_negative_groups(m.filter(~F.col("is_valid")))
-    trees, fills, hist, best_valid = lambdarank.fit_lambda_ranker(train, m.filter(F.col("is_valid")), training.FEATURES)
-    ws = store.new_workspace(spark, "lambda-ranker")
-    lambdarank.save_trees(spark, trees, ws, training.FEATURES, fills, 0.05, history=hist)
-    return best_valid.select("customer_id", "article_id", "score")
-
-
 # ---------------------------------------------------------------- backtests
 
-from basketflow.plans import backtest as _backtest  # noqa: E402
+from basketflow.plans import backtest as _backtest
 
 
 def build_week_dataset(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.dates import week_end_str, week_start_str  # noqa: F401
-from basketflow.operators import features, prepare, ranking, rules
+from basketflow.operators import boosting, features, prepare, ranking, rules
 from basketflow.plans.context import Dataset
 from basketflow.sources.purchases import before, between
 
@@ -43,11 +43,11 @@ def train_valid_table(d: Dataset, weeks: Sequence[int] = TRAIN_WEEKS, candidate_
     return t.select("week", "customer_id", "article_id", "label", "is_valid")
 
 
-def with_features(d: Dataset, table: DataFrame, popularity_lag: int = 1) -> DataFrame:
+def with_features(d: Dataset, table: DataFrame) -> DataFrame:
     """Add age, age bin, garment-type and index-group codes, and the article's popularity.
 
-    The popularity is that of ``popularity_lag`` weeks before the row's week. With
-    a lag of 1 it only knows purchases before the label week starts.
+    The popularity is that of the week before the row's own, so it only knows
+    purchases before the label week starts.
     """
     cust = d.customers.select("customer_id", F.col("age").cast("double").alias("age"),
                               prepare.age_bin_expr(F.col("age")).cast("double").alias("age_bin"))
@@ -56,17 +56,22 @@ def with_features(d: Dataset, table: DataFrame, popularity_lag: int = 1) -> Data
     gcode = ranking.category_code(d.articles, "index_group_no", "index_group_code")
     items = arts.join(tcode, "product_type_no", "left").join(gcode, "index_group_no", "left") \
         .select("article_id", "type_code", "index_group_code")
-    # With a lag, every article has a row: a grid of recent sales would tell which ones sell in the label week.
+    # Every article has a row: a grid of recent sales would tell which ones sell in the label week.
     weeks = F.explode(F.sequence(F.lit(1), F.lit(features.FEATURE_WEEKS))).alias("week")
-    grid = d.purchases.select("article_id").distinct().select("article_id", weeks) if popularity_lag else None
-    pop = features.popularity(d.purchases, grid=grid).withColumn("week", (F.col("week") - popularity_lag).cast("int"))
+    grid = d.purchases.select("article_id").distinct().select("article_id", weeks)
+    pop = features.popularity(d.purchases, grid=grid).withColumn("week", (F.col("week") - 1).cast("int"))
     out = (table.join(cust, "customer_id", "left").join(items, "article_id", "left")
            .join(pop, ["article_id", "week"], "left")
            .withColumn("popularity", F.coalesce("popularity", F.lit(0.0))))
     return out.select(*table.columns, *[F.col(c).cast("double").alias(c) for c in FEATURES])
 
 
-def feature_matrix(d: Dataset, table: DataFrame | None = None) -> DataFrame:
-    """The model input of an analysis after the fact: popularity counts the row's own week too."""
-    t = table if table is not None else train_valid_table(d)
-    return with_features(d, t, popularity_lag=0)
+def feature_matrix(d: Dataset) -> DataFrame:
+    """The model input: the labelled weeks with their features."""
+    return with_features(d, train_valid_table(d))
+
+
+def fit_ranker(table: DataFrame, **options) -> boosting.BoostedTrees:
+    """A ranker trained on the groups with a purchase, validated on all groups of the validation week."""
+    train = ranking.drop_negative_groups(table.filter(~F.col("is_valid"))).drop("group_size")
+    return boosting.fit(train.unionByName(table.filter("is_valid")), FEATURES, "ranker", CATEGORICAL, **options)

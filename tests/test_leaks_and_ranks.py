@@ -16,6 +16,15 @@ def test_features_ignore_purchases_from_the_label_week_on(spark, small_folder):
     assert rows[0] == rows[1] and len({r["popularity"] for r in rows[0]}) > 1
 
 
+def test_the_model_input_ignores_purchases_from_the_label_week_on(spark, small_folder):
+    whole, cut = Dataset(spark, small_folder, keep=True), Dataset(spark, small_folder)
+    cut.purchases = whole.purchases.filter("week > 1")
+    table = training.train_valid_table(whole).filter("week = 1")
+    columns = ["customer_id", "article_id", *training.FEATURES[:-1], F.round("popularity", 9).alias("popularity")]
+    of_all = training.feature_matrix(whole).filter("week = 1").select(*columns)
+    assert sorted(map(str, of_all.collect())) == sorted(map(str, training.with_features(cut, table).select(*columns).collect()))
+
+
 def test_the_test_week_has_popularity(spark, small_folder):
     d = Dataset(spark, small_folder)
     table = d.purchases.filter("week = 1").select("customer_id", "article_id").distinct().withColumn("week", F.lit(0))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.functions.dates import week_number
-from basketflow.operators import embeddings, factorization, metrics, prepare, ranking, rules
+from basketflow.operators import embeddings, factorization, metrics, prepare, rules
 
 N_USERS, N_ITEMS, N_CLUSTERS = 200, 100, 4
 
@@ -91,46 +91,7 @@ def test_item2vec_groups_clusters(spark, planted):
     assert np.mean(within) > np.mean(across)
 
 
-def test_gbt_classifier_finds_signal(spark):
-    rnd = random.Random(5)
-    rows = []
-    for i in range(600):
-        x = rnd.random()
-        label = int(x + rnd.gauss(0, 0.2) > 0.6)
-        rows.append((2 if i % 3 else 1, f"c{i}", f"a{i}", label, x, rnd.random()))
-    t = spark.createDataFrame(rows, "week int, customer_id string, article_id string, label int, x double, noise double")
-    t = t.withColumn("is_valid", F.col("week") == 1)
-    model, fills = ranking.fit_gbt_classifier(t, ["x", "noise"], max_iter=20, depth=3)
-    scored = ranking.score_with(model, {"features": ["x", "noise"], "fills": fills}, t.filter("is_valid"))
-    assert scored.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
-    auc = metrics.auc(scored.join(t.select("customer_id", "article_id", "label"), ["customer_id", "article_id"]))
-    assert auc.collect()[0]["auc"] > 0.7
-    imp = ranking.feature_importance(model, ["x", "noise"], spark).collect()
-    assert abs(sum(r.importance for r in imp) - 1) < 1e-9 and imp[0].feature == "x"
-
-
 def test_item_pool_is_bounded(spark, planted):
     pool = rules.item_pool(planted, days=5, size=10)
     assert pool.count() <= 10
     assert [r.pool_rank for r in pool.orderBy("pool_rank").collect()] == list(range(1, pool.count() + 1))
-
-
-def test_lambda_ranker_orders_groups_better_than_chance(spark):
-    from basketflow.operators import lambdarank
-
-    rnd = random.Random(11)
-    rows = []
-    for week in (1, 2, 3):
-        for c in range(40):
-            for a in range(8):
-                x = rnd.random()
-                rows.append((week, f"c{c}", f"a{a}", int(x > 0.8), x + rnd.gauss(0, 0.05), rnd.random()))
-    t = spark.createDataFrame(rows, "week int, customer_id string, article_id string, label int, x double, noise double")
-    train = t.filter("week > 1")
-    valid = t.filter("week = 1")
-    trees, fills, hist, best_valid = lambdarank.fit_lambda_ranker(train, valid, ["x", "noise"], rounds=4, patience=4, depth=3)
-    assert 1 <= len(trees) <= 4 and len(hist) == 4
-    learned = metrics.ndcg_at_k(best_valid, ["week", "customer_id"], 12).collect()[0]["ndcg"]
-    shuffled = valid.withColumn("score", F.rand(3))
-    chance = metrics.ndcg_at_k(shuffled, ["week", "customer_id"], 12).collect()[0]["ndcg"]
-    assert learned > chance
