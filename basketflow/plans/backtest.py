@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators import blend, boosting, candidates, features, metrics, prepare, ranking, rules
+from basketflow.operators import blend, boosting, candidates, factorization, features, metrics, prepare, ranking, rules
 from basketflow.plans import recall, training
 from basketflow.plans.context import Dataset
+from basketflow.session import materialize
 from basketflow.sources import store
 from basketflow.sources.purchases import trailing_window
 
@@ -34,38 +35,40 @@ def small_recall_week(d: Dataset, week: int, cuts: DataFrame | None = None, min_
 
 # Method labels of the large recall, in rule order.
 LARGE_RECALL_METHODS = [
-    "OrderHistory_1", "OrderHistory_2", "OrderHistoryDecay_1", "OrderHistoryDecay_2", "ItemCF_1", "ItemCF_2",
-    "UGItemCF_1", "TimeHistory_1", "TimeHistory_2", "TimeHistory_3", "TimeHistory_4", "TimeHistory_5", "TimeHistory_6",
-    "UGTimeHistory_1", "UGTimeHistory_2", "UGTimeHistory_3", "TimeHistoryDecay_1",
+    "ALS_1", "BPR_1", "OrderHistory_1", "OrderHistory_2", "OrderHistoryDecay_1", "OrderHistoryDecay_2", "ItemCF_1", "ItemCF_2", "UGItemCF_1",
+    "TimeHistory_1", "TimeHistory_2", "TimeHistory_3", "TimeHistory_4", "UGTimeHistory_1", "UGTimeHistory_2", "UGTimeHistory_3", "TimeHistoryDecay_1",
 ]
 
 
-def large_recall_week(d: Dataset, week: int, max_rank: float = 50.0) -> DataFrame:
-    """Seventeen-rule recall without gate: pivoted, min-max fused, cut at an average rank of ``max_rank``."""
-    hist = training.week_history(d, week)
-    targets = _week_targets(d, week)
-    w = {n: trailing_window(hist, n) for n in (3, 7, 14, 60, 80)}
-    recent = trailing_window(hist, 7)
-    sim = rules.item_similarity(w[80], 20)
+def large_recall_rules(d: Dataset, week: int) -> list[DataFrame]:
+    """Seventeen rules, factor models among them, on the purchases before the week."""
+    hist = materialize(training.week_history(d, week))
+    targets = materialize(_week_targets(d, week))
+    w = {days: trailing_window(hist, days) for days in (3, 7, 14, 60, 80)}
+    buyers = targets.join(hist.select("customer_id").distinct(), "customer_id", "left_semi")
+    pool = materialize(rules.item_pool(hist, 5, 1000))
+    sim = materialize(rules.item_similarity(w[80], 20))
     groups = d.age_groups
-    rows = [
+    return [
+        factorization.als(w[60], buyers, pool), factorization.bpr(w[80], buyers, pool),
         rules.order_history(hist, 7, name="1"), rules.order_history(hist, 14, name="2"),
         rules.order_history_decay(hist, 7, n=50, name="1"), rules.order_history_decay(w[60], 14, n=50, name="2"),
-        rules.item_cf(w[80], recent, 20, name="1", similarity=sim),
-        rules.item_cf(w[80], trailing_window(hist, 3), 20, name="2", similarity=sim),
-        rules.group_item_cf(w[80], recent, groups, "age_bin", 20, name="1"),
+        rules.item_cf(w[80], w[7], 20, name="1", similarity=sim), rules.item_cf(w[80], w[3], 20, name="2", similarity=sim),
+        rules.group_item_cf(w[80], w[7], groups, "age_bin", 20, name="1"),
         rules.popular(w[7], targets, 12, name="1"), rules.popular(w[3], targets, 12, name="2"),
         rules.popular(w[14], targets, 30, unique=False, name="3"), rules.popular(w[60], targets, 30, name="4"),
-        rules.popular(w[7], targets, 50, name="5"), rules.popular(w[14], targets, 50, name="6"),
         rules.group_popular(w[7], targets, groups, ["age_bin"], 12, name="1"),
         rules.group_popular(w[14], targets, groups, ["age_bin"], 30, name="2"),
         rules.group_popular(w[60], targets, groups, ["age_bin"], 30, unique=False, name="3"),
         rules.popular_decay(w[60], targets, 7, 12, name="1"),
     ]
-    methods = LARGE_RECALL_METHODS
-    rows = [r.join(targets, "customer_id", "left_semi") for r in rows]
-    wide = candidates.pivot_rule_scores(candidates._union(rows), methods).checkpoint()
-    fused = candidates.minmax_fusion(wide, [m.lower() for m in methods], max_rank)
+
+
+def large_recall_week(d: Dataset, week: int, max_rank: float = 50.0) -> DataFrame:
+    """All rules without a gate: pivoted, min-max fused, cut at an average rank of ``max_rank``."""
+    rows = candidates._union(large_recall_rules(d, week)).join(_week_targets(d, week), "customer_id", "left_semi")
+    wide = materialize(candidates.pivot_rule_scores(rows, LARGE_RECALL_METHODS))
+    fused = candidates.minmax_fusion(wide, [m.lower() for m in LARGE_RECALL_METHODS], max_rank)
     return fused.withColumn("week", F.lit(week).cast("int"))
 
 

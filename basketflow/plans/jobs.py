@@ -589,35 +589,23 @@ def _with_history(d: Dataset) -> DataFrame:
 
 
 def als(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
-    from basketflow.session import checkpoint_dir
-
-    checkpoint_dir(spark)
+    d = Dataset(spark, folder, keep=True)
     return factorization.als(d.history, _with_history(d), rules.item_pool(d.history, 5, 1000))
 
 
 def group_als(spark: SparkSession, folder: str) -> DataFrame:
     d = Dataset(spark, folder, keep=True)
-    from basketflow.session import checkpoint_dir
-
-    checkpoint_dir(spark)
     return factorization.group_als(d.history, _with_history(d), d.age_groups)
 
 
 def bpr(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
-    from basketflow.session import checkpoint_dir
-
-    checkpoint_dir(spark)
+    d = Dataset(spark, folder, keep=True)
     return factorization.bpr(d.history, _with_history(d), rules.item_pool(d.history, 5, 1000))
 
 
 def group_bpr(spark: SparkSession, folder: str) -> DataFrame:
-    d = Dataset(spark, folder)
-    from basketflow.session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    return factorization.group_bpr(d.history, _with_history(d), d.age_groups, rules.item_pool(d.history, 5, 1000))
+    d = Dataset(spark, folder, keep=True)
+    return factorization.group_bpr(d.history, _with_history(d), d.age_groups, materialize(rules.item_pool(d.history, 5, 1000)))
 
 
 # ---------------------------------------------------------------- pipelines

@@ -59,23 +59,28 @@ def test_als_beats_random(spark, planted):
     assert model_map > random_map
 
 
-def test_bpr_learns_cluster_preference(spark, planted):
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_bpr_ranks_held_out_purchases_above_random_articles(spark, planted, blocks):
     hist, _ = _split(planted)
-    # Full-batch epochs: the step applies to per-id gradient sums, so it is larger than a per-sample rate.
-    uf, itf = factorization.fit_bpr(hist, factors=8, epochs=10, lr=1.0)
-    u = {r.customer_id: np.array(r.features) for r in uf.collect()}
-    v = {r.article_id: np.array(r.features) for r in itf.collect()}
-    wins = total = 0
+    held_out = planted.filter("t_dat >= '2020-09-16'").select("customer_id", "article_id").distinct().collect()
+    customers, articles = factorization.fit_bpr(hist, factors=16, epochs=15, blocks=blocks)
+    u = {r.customer_id: np.array(r.features) for r in customers.collect()}
+    v = {r.article_id: np.array(r.features) for r in articles.collect()}
+    assert len(u) == hist.select("customer_id").distinct().count() and len(v) == hist.select("article_id").distinct().count()
+    assert np.isfinite(np.stack([*u.values(), *v.values()])).all()
     rnd = random.Random(1)
-    for cid, vec in u.items():
-        cl = int(cid[1:]) % N_CLUSTERS
-        same = [a for a in v if int(a) % N_CLUSTERS == cl]
-        other = [a for a in v if int(a) % N_CLUSTERS != cl]
-        a, b = rnd.choice(same), rnd.choice(other)
-        wins += float(vec @ v[a] > vec @ v[b])
-        total += 1
-    assert np.isfinite(np.stack(list(u.values()))).all()
-    assert wins / total > 0.5
+    wins = [u[c] @ v[a] > u[c] @ v[rnd.choice(sorted(v))] for c, a in held_out if c in u and a in v for _ in range(5)]
+    assert len(wins) > 300 and np.mean(wins) > 0.6
+
+
+def test_a_pool_served_in_parts_gives_the_same_lists(spark, monkeypatch):
+    random_state = np.random.default_rng(2)
+    customers, pool = (spark.createDataFrame([(f"{name}{k:03d}", random_state.integers(-3, 4, 4).tolist()) for k in range(size)], f"{column} string, features array<int>")
+                       for name, column, size in (("c", "customer_id", 40), ("a", "article_id", 100)))
+    whole = factorization.serve_top_n(customers, pool, 4, 12, "m").collect()
+    monkeypatch.setattr(factorization, "MAX_POOL_FACTORS", 90)
+    parts = factorization.serve_top_n(customers, pool, 4, 12, "m").collect()
+    assert len(whole) == 480 and sorted(whole) == sorted(parts)
 
 
 def test_item2vec_groups_clusters(spark, planted):
