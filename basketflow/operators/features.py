@@ -29,10 +29,10 @@ def attach_labels(candidates: DataFrame, week_rows: DataFrame | None) -> DataFra
             .select("customer_id", "article_id", F.coalesce("_b", F.lit(0)).cast("int").alias("label")))
 
 
-from pyspark.sql import Window  # noqa: E402
+from pyspark.sql import Window
 
-from basketflow.functions.dates import ANCHOR_DATE, week_end  # noqa: E402
-from basketflow.functions.stats import finite, ieee_divide  # noqa: E402
+from basketflow.functions.dates import ANCHOR_DATE, week_end
+from basketflow.functions.stats import finite, ieee_divide
 
 FEATURE_WEEKS = 6
 EPS = 1e-6

@@ -101,7 +101,7 @@ def load_model(spark: SparkSession, path: str):
 
     cls = getattr(classification, kind, None) or getattr(regression, kind, None)
     if cls is None:
-        from pyspark.ml import PipelineModel as cls  # noqa: N813
+        from pyspark.ml import PipelineModel as cls
     return cls.load(f"{path.rstrip('/')}/model"), meta
 
 
