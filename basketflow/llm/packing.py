@@ -74,17 +74,18 @@ def pack_group(lengths: list[int], room: int) -> tuple[list[tuple[int, int, int,
     return packed, len(filled)
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int = MAX_TOKENS) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int = MAX_TOKENS, control_ids: bool = False) -> DataFrame:
     """One row per piece of a document of (doc_id, text).
 
     ``start`` counts the document's ids before the piece, ``offset`` those of the
     sequence, and ``ids`` holds the piece as little-endian unsigned 32-bit numbers.
+    With ``control_ids``, control strings in a text have their control ids.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
     def pack_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, control_ids).encode
         next_id = TaskContext.get().partitionId() << 33
         names: list = []
         documents: list[np.ndarray] = []

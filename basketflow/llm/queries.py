@@ -37,7 +37,7 @@ def tokenizer_file(name: str) -> str:
 def token_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the ids of all documents to shards and reads every document back by its key."""
     docs = _table(spark, folder, "documents")
-    store = token_store.write_store(docs, tokenizer_file(BYTE_BPE), BYTE_BPE_END)
+    store = token_store.write_store(docs, tokenizer_file(BYTE_BPE), BYTE_BPE_END, control_ids=True)
     keys = docs.groupBy("doc_id").count().select("doc_id", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy"))
     read = token_store.read_documents(store, keys)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -105,7 +105,7 @@ def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Packs all documents into training sequences."""
-    pieces = packing.pack(_table(spark, folder, "documents"), tokenizer_file(WORD_BPE), WORD_BPE_END)
+    pieces = packing.pack(_table(spark, folder, "documents"), tokenizer_file(WORD_BPE), WORD_BPE_END, control_ids=True)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

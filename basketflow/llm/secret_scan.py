@@ -3,7 +3,8 @@
 One model is trained on strings known to be random (keys, tokens, digests), the
 other on ordinary words and identifiers. A long string without white space is a
 secret if the random model explains its characters better by a margin per
-character (the log-likelihood ratio).
+character (the log-likelihood ratio). If it does not, its parts between
+separators are judged on their own, so a long name does not hide a key behind it.
 
 Offsets count code points and their ends are exclusive. Null and empty texts
 have no spans. Without labelled random strings the random model is uniform.
@@ -27,6 +28,8 @@ RANDOM_KIND = "random"
 MIN_LENGTH = 16
 #: Log-likelihood ratio per character from which a string counts as random.
 MIN_RATIO = 0.6
+#: Strings are split at these, one after the other, until a part looks random.
+SEPARATORS = "=/_-+"
 SAMPLE_DOCUMENTS = 4_000
 PLACEHOLDER = "<SECRET>"
 
@@ -106,14 +109,33 @@ def fit(strings: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
+def _random_parts(word: str, start: int, ratios: np.ndarray, min_ratio: float, separators: str = SEPARATORS) -> Iterator[tuple[int, int, str]]:
+    """The word if it looks random, otherwise its parts that do."""
+    if len(word) < MIN_LENGTH:
+        return
+    if ratios[_transitions(word)].mean() >= min_ratio:
+        yield start, start + len(word), RANDOM_KIND
+    elif separators:
+        for part in word.split(separators[0]):
+            yield from _random_parts(part, start, ratios, min_ratio, separators[1:])
+            start += len(part) + 1
+
+
+def _without(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """The text with spaces in place of the spans, which are ordered by start."""
+    parts, at = [], 0
+    for start, end, _ in spans:
+        if end > at:
+            parts += [text[at:start], " " * (end - max(start, at))]
+            at = end
+    return "".join([*parts, text[at:]])
+
+
 def find_spans(text: str, ratios: np.ndarray, min_ratio: float = MIN_RATIO) -> list[tuple[int, int, str]]:
-    """Pattern matches and, where none overlaps, random-looking strings; as (start, end, kind) by start."""
+    """Pattern matches and random-looking strings outside them; as (start, end, kind) by start."""
     spans = base_spans(text)
-    taken = list(spans)
-    for word in _LONG_WORD.finditer(text):
-        start, end = word.span()
-        if not any(start < e and s < end for s, e, _ in taken) and ratios[_transitions(word[0])].mean() >= min_ratio:
-            spans.append((start, end, RANDOM_KIND))
+    for word in _LONG_WORD.finditer(_without(text, spans)):
+        spans += _random_parts(word[0], word.start(), ratios, min_ratio)
     order = {kind: k for k, kind in enumerate((*BASE_KINDS, RANDOM_KIND))}
     return sorted(spans, key=lambda span: (span[0], order[span[2]]))
 

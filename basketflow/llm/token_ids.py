@@ -27,17 +27,26 @@ class WordEncoder:
 
     A piece's ids do not depend on its neighbours, because the tokenizers split
     texts there before they merge characters. So equal pieces are encoded once.
-    Control strings in a text are ordinary text.
+    Control strings such as ``<|endoftext|>`` are ordinary text, or have their
+    control ids with ``control_ids``.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, control_ids: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not control_ids
+        controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()] if control_ids else []
+        longest_first = sorted(map(re.escape, controls), key=len, reverse=True)
+        self.control = re.compile(f"({'|'.join(longest_first)})") if controls else None
         self.known: dict[str, bytes] = {}
 
+    def _parts(self, text: str) -> Iterator[list[str]]:
+        """The pieces of a text in lists of bounded size. Control strings with an id of their own are cut out first."""
+        for part in self.control.split(text) if self.control else (text,):
+            yield from self._chunks(part)
+
     def _chunks(self, text: str) -> Iterator[list[str]]:
         if len(text) <= CHUNK_CHARS:
             yield _PIECE.findall(text)
@@ -65,7 +74,7 @@ class WordEncoder:
         """The ids of each text as little-endian unsigned 32-bit numbers; none for null."""
         for text in texts:
             parts = []
-            for pieces in self._chunks(text or ""):
+            for pieces in self._parts(text or ""):
                 found = list(map(self.known.get, pieces))
                 if None in found:
                     learned = self._learn({piece for piece, ids in zip(pieces, found) if ids is None})
@@ -74,6 +83,6 @@ class WordEncoder:
             yield np.frombuffer(b"".join(parts), "<u4")
 
 
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, control_ids: bool = False) -> WordEncoder:
     """The encoder of a tokenizer file, kept while a Python worker needs no other large object."""
-    return keep(("encoder", path), lambda: WordEncoder(path))
+    return keep(("encoder", path, control_ids), lambda: WordEncoder(path, control_ids))

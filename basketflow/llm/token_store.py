@@ -111,14 +111,14 @@ def _unsigned(values: pd.Series | pa.Array) -> np.ndarray:
     return np.asarray(values, np.int64).view(np.uint64)
 
 
-def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
+def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int, control_ids: bool = False) -> DataFrame:
     """Writes the shards; one row per document with its shard, number of ids and place in the shard."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    width = 2 if encoder(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else 4
+    width = 2 if encoder(tokenizer, control_ids).tokenizer.get_vocab_size() <= 1 << 16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, path = TaskContext.get().partitionId(), f"{folder}/{uuid.uuid4().hex}.bin"
-        encode, at, last, copy, out = encoder(tokenizer).encode, 0, object(), 0, None
+        encode, at, last, copy, out = encoder(tokenizer, control_ids).encode, 0, object(), 0, None
         for batch in batches:
             if out is None:
                 system, place = _open(path)
@@ -141,11 +141,14 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> D
     return ordered.mapInArrow(write, f"doc_id {kind}, copy long, offset long, n_tokens long, shard int, path string, width int")
 
 
-def write_store(docs: DataFrame, tokenizer: str, end_id: int) -> TokenStore:
-    """Encodes (doc_id, text) rows, writes the shards in key order and builds the index."""
+def write_store(docs: DataFrame, tokenizer: str, end_id: int, control_ids: bool = False) -> TokenStore:
+    """Encodes (doc_id, text) rows, writes the shards in key order and builds the index.
+
+    With ``control_ids``, control strings in a text have their control ids.
+    """
     spark = docs.sparkSession
     folder = new_folder(spark, "tokens")
-    entries = stored(write_shards(docs, folder, tokenizer, end_id), "entries")
+    entries = stored(write_shards(docs, folder, tokenizer, end_id, control_ids), "entries")
     totals = entries.groupBy("shard", "path", "width").agg(F.sum("n_tokens").alias("shard_tokens"))  # one row per shard
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = stored(totals.withColumn("base", F.coalesce(F.sum("shard_tokens").over(before), F.lit(0))), "shards")

@@ -203,4 +203,5 @@ def read_pages(archives: DataFrame) -> DataFrame:
                         rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.repartition("path").mapInArrow(read, _FIELDS)
+    # A count keeps adaptive execution from giving all these short rows to one task.
+    return archives.repartition(max(1, archives.count()), "path").mapInArrow(read, _FIELDS)
