@@ -18,11 +18,17 @@ from basketflow.llm.storage import small_or_shuffled, stored
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def _new_name(name: str, docs: DataFrame) -> str:
+    """A column name like ``name`` that the documents do not use, in whatever case."""
+    used = {column.lower() for column in docs.columns}
+    while name in used:
+        name += "_"
+    return name
+
+
 def _where(docs: DataFrame, verdict: Column, condition) -> DataFrame:
     """The documents whose verdict meets the condition, without the verdict's column."""
-    name = "_verdict"
-    while name in docs.columns:
-        name += "_"
+    name = _new_name("_verdict", docs)
     return docs.withColumn(name, verdict).filter(condition(F.col(name))).drop(name)
 
 
@@ -39,10 +45,19 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document, that with the smallest id, of each group of near-duplicates."""
-    found = jaccard.near_duplicates(docs)
-    copies = stored(found.filter("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct(), "copies")
-    return docs.join(small_or_shuffled(copies), docs["doc_id"] == F.col("_copy"), "left_anti")
+    """Keeps one document, that with the smallest id, of each group of near-duplicates.
+
+    Rows are told apart by a number, so repeated rows count as copies, and different
+    texts with one id or none do not. A null id comes after all others.
+    """
+    row = _new_name("_row", docs)
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    found = jaccard.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text")).select("component_id", F.col("doc_id").alias(row))
+    sizes = found.groupBy("component_id").agg(F.count("*").alias("size")).filter("size > 1")
+    grouped = stored(found.join(sizes, "component_id").join(numbered.select(row, "doc_id"), row), "groups")
+    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias("first"))
+    copies = stored(grouped.join(first, "component_id").filter(F.col(row) != F.col("first")).select(row), "copies")
+    return numbered.join(small_or_shuffled(copies), row, "left_anti").drop(row)
 
 
 def no_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
