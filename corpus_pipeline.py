@@ -16,6 +16,13 @@ from basketflow.llm.storage import small_or_shuffled, stored
 
 #: A text that lost to another language or looks like no known one scores less and is left out.
 MIN_LANGUAGE_SCORE = 0.5
+#: So many texts are in an Arrow batch. The stages set this for their session.
+BATCH_TEXTS = 500
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Hands whole texts to Python a few hundred at a time: batches of many long texts fill memory outside the heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
 
 
 def _new_name(name: str, docs: DataFrame) -> str:
@@ -34,12 +41,14 @@ def _where(docs: DataFrame, verdict: Column, condition) -> DataFrame:
 
 def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that are short, repeat themselves or read unlike trusted text."""
+    _small_batches(spark)
     weights = quality.fit_weights(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return _where(docs, quality.measure(F.col("text"), weights), quality.kept)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without a language that the classifier knows."""
+    _small_batches(spark)
     found = language.predict(F.col("text"), language.fit(docs))
     return _where(docs, found, lambda v: (v["lang_pred"] != language.UNDETERMINED) & (v["score"] >= MIN_LANGUAGE_SCORE))
 
@@ -50,6 +59,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Rows are told apart by a number, so repeated rows count as copies, and different
     texts with one id or none do not. A null id comes after all others.
     """
+    _small_batches(spark)
     row = _new_name("_row", docs)
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     found = jaccard.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text")).select("component_id", F.col("doc_id").alias(row))
@@ -62,6 +72,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def no_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces secrets by a placeholder; the documents stay."""
+    _small_batches(spark)
     ratios = secret_scan.fit(secret_scan.labelled_strings(docs))
     clean = docs.withColumn("text", secret_scan.redact(F.col("text"), ratios))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
@@ -69,6 +80,7 @@ def no_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the documents' token ids into training sequences."""
+    _small_batches(spark)
     return packing.pack(docs, tokenizer_file(WORD_BPE), WORD_BPE_END)
 
 
