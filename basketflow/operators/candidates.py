@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.ranking import average_rank, global_average_rank, top_n
 from basketflow.functions.stats import inverse_normal_cdf
+from basketflow.session import materialize
 
 QUANTILE_CLIP = 1e-7
 
@@ -30,6 +31,7 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
 
 def quantile_normalize(rows: DataFrame) -> DataFrame:
     """Per method: score -> standard-normal quantile of ``(average rank - 1) / (n - 1)``, clipped."""
+    rows = materialize(rows)  # the ranks are joined back to the rows: each rule runs once
     ranked = global_average_rank(rows, "method", "score", "_r", "_n")
     q = F.when(F.col("_n") == 1, F.lit(0.5)).otherwise((F.col("_r") - 1) / (F.col("_n") - 1))
     q = F.least(F.greatest(q, F.lit(QUANTILE_CLIP)), F.lit(1 - QUANTILE_CLIP))
@@ -156,8 +158,6 @@ def collect_rules(rule_rows: Sequence[DataFrame], labels: DataFrame | None, filt
     x = normalize(x, norm_type) if norm else x
     x = exclude_items(x, filters)
     # The gate reads the normalised rows in several branches: write them once.
-    from basketflow.session import materialize
-
     x = materialize(x)
     x = apply_cuts(x, cuts) if cuts is not None else positive_rate_gate(x, labels, min_pos_rate)
     return x.select("customer_id", "article_id", "method", "score")
