@@ -27,6 +27,6 @@ def test_neighbours_equal_all_pairs(spark, part_pairs):
 
 def test_pairs_are_not_shuffled(spark):
     rows = purchases(spark, [(i, "2020-09-01", i % 3, i % 7) for i in range(40)])
-    for found in (rules.item_pair(rows),):
+    for found in (rules.item_pair(rows), rules.item_similarity(rows)):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert "FlatMapGroupsInArrow" in plan and "_salt" not in plan
