@@ -58,3 +58,12 @@ def test_a_kept_log_equals_the_cleaned_one(spark, small_folder):
     assert kept.purchases.exceptAll(plain.purchases).count() == 0 and kept.purchases.count() == plain.purchases.count()
     plan = kept.history._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(t_dat), LessThan(t_dat" in plan
+
+
+def test_weeks_labelled_in_one_pass_equal_single_weeks(spark, small_folder):
+    d = Dataset(spark, small_folder, keep=True)
+    together = training.labelled_weeks(d, [1, 2, 3])
+    for week in (1, 2, 3):
+        columns = ["customer_id", "article_id", "label"]
+        alone = sorted(map(tuple, training.labelled_week(d, week).select(*columns).collect()))
+        assert alone and alone == sorted(map(tuple, together.filter(f"week = {week}").select(*columns).collect()))
