@@ -1,11 +1,15 @@
 """Features must not know the label week, and ranks over many distinct values must be exact."""
 
+from types import SimpleNamespace
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from basketflow.functions.dates import ANCHOR_DATE
 from basketflow.operators import candidates, metrics
 from basketflow.plans import training
 from basketflow.plans.context import Dataset
+from tests.helpers import purchases
 
 
 def test_features_ignore_purchases_from_the_label_week_on(spark, small_folder):
@@ -60,8 +64,11 @@ def test_a_kept_log_equals_the_cleaned_one(spark, small_folder):
     assert "PushedFilters: [IsNotNull(t_dat), LessThan(t_dat" in plan
 
 
-def test_weeks_labelled_in_one_pass_equal_single_weeks(spark, small_folder):
-    d = Dataset(spark, small_folder, keep=True)
+def test_weeks_labelled_in_one_pass_equal_single_weeks(spark):
+    # Customers come back after some days, now and then with an article they know.
+    days = ["2020-08-20", "2020-08-28", "2020-09-01", "2020-09-05", "2020-09-09", "2020-09-10", "2020-09-16", "2020-09-20"]
+    rows = [(i, days[(i * i + i // 3) % 8], i % 5, 10 + i % 4) for i in range(60)]
+    d = SimpleNamespace(purchases=purchases(spark, rows), anchor=ANCHOR_DATE)
     together = training.labelled_weeks(d, [1, 2, 3])
     for week in (1, 2, 3):
         columns = ["customer_id", "article_id", "label"]
