@@ -1,13 +1,11 @@
 """Chat formatting for supervised training: every assistant turn becomes an example of its own.
 
 An example's context is all turns before the reply, and only the reply is
-trainable. The formatted text of one example is therefore a prefix of the
-formatted text of its whole conversation. ``format_turns`` writes each turn once,
-with its place in that text, and marks the turns that end an example;
-``examples`` lists the examples, each with its reply and its context as an offset,
-and ``render`` spells them out. So a
-conversation of any length takes space in proportion to its turns, not to their
-square.
+trainable. ``format_turns`` writes each turn once, with its place in the
+conversation's text, and marks the turns that end an example; ``examples`` spells
+the examples out, each with its whole context. Their total size grows with the
+square of a conversation's length, but they are made where its turns lie and are
+not shuffled.
 
 Everything here is built from Spark SQL functions.
 
@@ -61,23 +59,15 @@ def format_turns(turns: DataFrame) -> DataFrame:
 
 
 def examples(formatted: DataFrame) -> DataFrame:
-    """One row per reply: the example is the conversation's first ``n_chars`` characters, trainable between the bounds.
-
-    Its context is the first ``context_chars`` of them, and ``reply`` holds the rest.
-    """
-    return formatted.filter(F.col("loss_start").isNotNull()).select(
-        "conv_id", F.col("position").alias("reply_position"), "loss_start", "loss_end",
-        (F.col("start") + F.length("formatted")).alias("n_chars"), F.col("start").alias("context_chars"), F.col("formatted").alias("reply"),
-    )
+    """One row per reply: ``text`` holds all turns before it and the reply, trainable between the bounds."""
+    so_far = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = formatted.withColumn("text", F.array_join(F.collect_list("formatted").over(so_far), ""))
+    return whole.filter(F.col("loss_start").isNotNull()).select("conv_id", F.col("position").alias("reply_position"), "loss_start", "loss_end", "text")
 
 
 def render(formatted: DataFrame) -> DataFrame:
-    """The examples as full texts. Their total size grows with the square of a conversation's length."""
-    replies = examples(formatted).withColumnRenamed("conv_id", "_conv")
-    pieces = formatted.select("conv_id", "position", "formatted")
-    joined = replies.join(pieces, F.col("_conv").eqNullSafe(F.col("conv_id")) & (F.col("position") <= F.col("reply_position")))
-    whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "formatted"))), lambda t: t["formatted"]), "")
-    return joined.groupBy("conv_id", "reply_position", "loss_start", "loss_end").agg(whole.alias("text"))
+    """The examples as full texts."""
+    return examples(formatted)
 
 
 def read_turns(formatted: DataFrame) -> DataFrame:
@@ -92,8 +82,8 @@ def read_turns(formatted: DataFrame) -> DataFrame:
 
 def read_examples(replies: DataFrame) -> DataFrame:
     """Reads the examples back: one row per reply with the unescaped text under its loss mask."""
-    begin, size = F.col("loss_start") - F.col("context_chars") + 1, F.col("loss_end") - F.col("loss_start")
-    return replies.select("conv_id", "reply_position", unescape(F.substring(F.col("reply"), begin.cast("int"), size.cast("int"))).alias("loss_text"))
+    begin, size = F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")
+    return replies.select("conv_id", "reply_position", unescape(F.substring(F.col("text"), begin.cast("int"), size.cast("int"))).alias("loss_text"))
 
 
 def digests(formatted: DataFrame) -> DataFrame:
