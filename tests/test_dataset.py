@@ -22,3 +22,19 @@ def folder(spark, tmp_path):
 
 def test_a_kept_log_is_stored_in_its_own_order(spark, folder):
     assert [r["_row"] for r in Dataset(spark, folder, keep=True).purchases.select("_row").collect()] == list(range(30))
+
+
+def test_numbered_customers_get_their_ids_back(spark, folder):
+    plain, numbered = Dataset(spark, folder), Dataset(spark, folder, numbered=["t_dat", "article_id"])
+    assert dict(numbered.purchases.dtypes)["customer_id"] == "bigint"
+    for table in ("purchases", "history", "customers", "targets", "age_groups", "label_pairs"):
+        found = numbered.named(getattr(numbered, table))
+        assert sorted(found.collect()) == sorted(getattr(plain, table).select(*found.columns).collect())
+
+
+def test_rules_shuffle_numbers_instead_of_ids(spark, folder):
+    plain, numbered = Dataset(spark, folder), Dataset(spark, folder, numbered=["t_dat", "article_id"])
+    for rule in (rules.order_history, rules.order_history_decay, rules.item_pair):
+        found = rule(numbered.history)
+        assert dict(found.dtypes)["customer_id"] == "bigint"
+        assert sorted(numbered.named(found).collect()) == sorted(rule(plain.history).collect())
