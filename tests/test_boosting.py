@@ -55,6 +55,19 @@ def test_a_fit_over_the_table_equals_one_inside_a_task(table, monkeypatch):
         assert np.allclose(here.history, there.history) and np.allclose([t.value for t in here.trees], [t.value for t in there.trees])
 
 
+def test_a_tree_grown_over_the_table_shuffles_nothing(spark, table):
+    model = boosting.BoostedTrees(["x", "noise"], [], "classifier", 0.1, edges=boosting.bin_edges(table, ["x", "noise"]), gains=[0.0, 0.0])
+    blocks = boosting.TableBlocks(boosting.materialize(boosting.pack_blocks(table, model, ["week", "customer_id"])), model)
+    context = spark.sparkContext
+    context.setJobGroup("one tree", "")
+    boosting._boost(blocks, 1, 3, None, 1.0, 1.0, 0)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    blocks.close()
+    tracker = context.statusTracker()
+    jobs = tracker.getJobIdsForGroup("one tree")
+    assert jobs and all(len(tracker.getJobInfo(job).stageIds) == 1 for job in jobs)
+
+
 def test_the_ranker_reports_its_ndcg_and_beats_a_random_order(table):
     model = boosting.fit(table, ["x", "noise"], "ranker", rounds=60, patience=10)
     valid = table.filter("is_valid")
