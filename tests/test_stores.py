@@ -67,3 +67,16 @@ def test_stream_restart_neither_loses_nor_doubles(spark, folder):
     assert got == [("c1", 4, True, True), ("c1", 4, True, True), ("c2", 8, False, False)]
     bad = spark.read.parquet(os.path.join(out, "quarantine"))
     assert bad.filter(F.col("reason") == "malformed date").count() == 1
+
+
+def test_a_batch_of_the_stream_writes_few_files_a_week(spark, folder, monkeypatch):
+    monkeypatch.setattr(stream, "WEEK_FILES", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins then deal the rows to several tasks
+    try:
+        rows = [("2020-09-01", f"c{i}", str(i), 0.1, 1) for i in range(40)]
+        log = spark.createDataFrame(rows, "t_dat string, customer_id string, article_id string, price double, sales_channel_id int")
+        log.coalesce(1).write.parquet(os.path.join(folder, "in", "part0"))
+        found = stream.run_to_end(spark, os.path.join(folder, "in", "*"), log, log, os.path.join(folder, "out"), os.path.join(folder, "ckpt"))
+        assert found.count() == 40 and len(found.inputFiles()) == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
