@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.operators import rules
+from basketflow.functions.dates import parse_iso_date
+from basketflow.plans import jobs
 from basketflow.plans.context import Dataset
 
 LOG = "t_dat string, customer_id string, article_id string, price double, sales_channel_id int"
@@ -38,3 +40,17 @@ def test_rules_shuffle_numbers_instead_of_ids(spark, folder):
         found = rule(numbered.history)
         assert dict(found.dtypes)["customer_id"] == "bigint"
         assert sorted(numbered.named(found).collect()) == sorted(rule(plain.history).collect())
+
+
+def test_jobs_read_the_log_once_and_go_on_from_a_stored_table(spark, folder):
+    spark.createDataFrame([(f"00000000{k}", k // 2) for k in range(10, 14)], "article_id string, product_code int").write.parquet(f"{folder}/articles.parquet")
+    for job in (jobs.drop_negative_groups, jobs.impute_below_min):
+        found = job(spark, folder)
+        assert found.count() > 0
+        assert not any("transactions_train" in file for file in found.inputFiles())
+
+
+def test_only_real_dates_in_iso_form_are_read(spark):
+    texts = ["2020-09-12", " 2020-09-12\t", "2020-02-30", "2020-9-12", "2020-09-12T10:00", "2020/09/12", "", None]
+    found = spark.createDataFrame([(text,) for text in texts], "text string").select(parse_iso_date(F.col("text")).cast("string")).collect()
+    assert [row[0] for row in found] == ["2020-09-12"] * 2 + [None] * 6
