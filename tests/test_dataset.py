@@ -1,5 +1,8 @@
 """The stored forms of the purchase log hold the same purchases, and cost few shuffled bytes."""
 
+import glob
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from basketflow.operators import rules
 from basketflow.functions.dates import parse_iso_date
 from basketflow.plans import jobs
 from basketflow.plans.context import Dataset
+from basketflow.session import StoredTable
 
 LOG = "t_dat string, customer_id string, article_id string, price double, sales_channel_id int"
 
@@ -54,3 +58,18 @@ def test_only_real_dates_in_iso_form_are_read(spark):
     texts = ["2020-09-12", " 2020-09-12\t", "2020-02-30", "2020-9-12", "2020-09-12T10:00", "2020/09/12", "", None]
     found = spark.createDataFrame([(text,) for text in texts], "text string").select(parse_iso_date(F.col("text")).cast("string")).collect()
     assert [row[0] for row in found] == ["2020-09-12"] * 2 + [None] * 6
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def files():
+        return {file for file in glob.glob(f"{spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0]}/*/shuffle_*")}
+
+    before = files()
+    stored = StoredTable(spark.range(1000).repartition(4, "id"))
+    deadline = time.time() + 20
+    while files() - before and time.time() < deadline:  # they are removed in the background
+        time.sleep(0.1)
+    assert not files() - before and stored.table.count() == 1000
+    stored.remove()
+    with pytest.raises(Exception, match="FILE_NOT_EXIST|PATH_NOT_FOUND|does not exist"):
+        stored.table.count()
