@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.operators import boosting, metrics, target_codes
+from basketflow.session import StoredTable
+from basketflow.sources.store import path_exists
 
 SCHEMA = "week int, customer_id string, article_id string, label int, x double, noise double, is_valid boolean"
 
@@ -68,6 +70,20 @@ def test_a_tree_grown_over_the_table_shuffles_nothing(spark, table):
     assert jobs and all(len(tracker.getJobInfo(job).stageIds) == 1 for job in jobs)
 
 
+def test_long_fits_over_the_table_keep_no_old_copies(spark, table, monkeypatch):
+    monkeypatch.setattr(boosting, "STORE_STEPS", 1)
+    written = []
+
+    class Stored(StoredTable):
+        def __init__(self, df):
+            super().__init__(df)
+            written.append(self)
+
+    monkeypatch.setattr(boosting, "StoredTable", Stored)
+    boosting.fit(table, ["x", "noise"], "classifier", rounds=3, depth=2, task_rows=0)
+    assert len(written) == 4 and not any(path_exists(spark, stored._path) for stored in written)
+
+
 def test_the_ranker_reports_its_ndcg_and_beats_a_random_order(table):
     model = boosting.fit(table, ["x", "noise"], "ranker", rounds=60, patience=10)
     valid = table.filter("is_valid")
