@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import rules
 from basketflow.functions.dates import parse_iso_date
+from basketflow.functions.ids import id_of_key, short_key
 from basketflow.plans import jobs
 from basketflow.plans.context import Dataset
 from basketflow.session import StoredTable
@@ -60,6 +61,14 @@ def test_only_real_dates_in_iso_form_are_read(spark):
     assert [row[0] for row in found] == ["2020-09-12"] * 2 + [None] * 6
 
 
+def test_keys_are_short_and_give_every_id_back(spark):
+    ids = ["0f" * 32, "0F" * 32, "abc", "ab", "x1", "é", "", "\x01ab", None]
+    found = spark.createDataFrame([(i,) for i in ids], "id string").select("id", short_key("id").alias("key")).select("*", id_of_key("key").alias("back"), F.length("key").alias("size"))
+    rows = found.collect()
+    assert [row["back"] for row in rows] == ids and len({row["key"] and bytes(row["key"]) for row in rows}) == len(ids)
+    assert rows[0]["size"] == 33
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     def files():
         return {file for file in glob.glob(f"{spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0]}/*/shuffle_*")}
