@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow.operators import rules
+from basketflow.operators import features, rules
 from basketflow.functions.dates import parse_iso_date
 from basketflow.functions.ids import id_of_key, short_key
 from basketflow.plans import jobs
@@ -55,6 +55,14 @@ def test_jobs_read_the_log_once_and_go_on_from_a_stored_table(spark, folder):
         assert not any("transactions_train" in file for file in found.inputFiles())
 
 
+def test_spend_features_shuffle_numbers_instead_of_ids(spark, folder):
+    found = jobs.spend_features(spark, folder)
+    d = Dataset(spark, folder)
+    pairs = features.attach_labels(rules.order_history(d.history), d.label_rows)
+    assert sorted(found.collect()) == sorted(features.spend_features(pairs, d.history, features.item_snapshot(d.purchases), 1).collect())
+    assert any("/table-" in file for file in found.inputFiles())
+
+
 def test_only_real_dates_in_iso_form_are_read(spark):
     texts = ["2020-09-12", " 2020-09-12\t", "2020-02-30", "2020-9-12", "2020-09-12T10:00", "2020/09/12", "", None]
     found = spark.createDataFrame([(text,) for text in texts], "text string").select(parse_iso_date(F.col("text")).cast("string")).collect()
