@@ -20,6 +20,7 @@ WORD_BPE = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
 BYTE_BPE_END = 0
 WORD_BPE_END = 2
+BATCH_TEXTS = 500
 #: (verdict, host, beginning of the path); the host's subdomains are meant too.
 URL_RULES = [
     ("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/"),
@@ -94,6 +95,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Segments all documents into pieces, with the next best segmentations, and decodes them again."""
+    # Texts and their segmentations fill memory outside the heap: only a few hundred are in a batch.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
     model = tokenizer_file(PIECES)
     encoded = _table(spark, folder, "documents").select("doc_id", "text", segmentation.encode(F.col("text"), model).alias("_s"))
     same = segmentation.decode(F.col("_s.ids"), model) == F.coalesce("text", F.lit(""))
